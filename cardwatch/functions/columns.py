@@ -73,4 +73,4 @@ def within_seconds(earlier: str | Column, later: str | Column, seconds: int) ->
 
 def parse_file_date(name: str | Column) -> Column:
     """Calendar date from a DDMMYYYY token; NULL for impossible dates."""
-    return F.try_to_date(_c(name), F.lit(FILE_DATE_FORMAT))
+    return F.try_to_date(_c(name), FILE_DATE_FORMAT)

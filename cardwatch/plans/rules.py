@@ -49,18 +49,21 @@ def timed(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("trans_date").isNotNull())
 
 
-def to_hits(flagged: DataFrame, profile: DataFrame, label: str) -> DataFrame:
-    """Attach the holder to flagged rows (``trans_id, card_num, trans_date``), once per profile row."""
+def to_hits(flagged: DataFrame, profile: DataFrame, label: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Attach the holder to flagged rows (``trans_id, card_num, trans_date``), once per profile row.
+
+    ``carry`` names further transaction columns kept after the hit columns.
+    """
     p = profile.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone")
-    return (flagged.select("trans_id", "card_num", "trans_date")
+    return (flagged.select("trans_id", "card_num", "trans_date", *carry)
                    .join(p, "card_num", "inner")
                    .select("trans_id", "card_num", F.col("trans_date").alias("event_dt"),
-                           "passport", "fio", "phone", F.lit(label).alias("event_type")))
+                           "passport", "fio", "phone", F.lit(label).alias("event_type"), *carry))
 
 
 # --- general sequence operators -------------------------------------------
 
-def changed_within(df: DataFrame, key: str, order: Sequence[str | Column], value: str,
+def changed_within(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column], value: str,
                    within_s: int, *, time_col: str = "trans_date",
                    hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rows whose ``value`` differs from the previous row's, less than ``within_s`` seconds later.
@@ -75,7 +78,7 @@ def changed_within(df: DataFrame, key: str, order: Sequence[str | Column], value
                .drop("_prev_value", "_prev_time"))
 
 
-def run_then(df: DataFrame, key: str, order: Sequence[str | Column], step: Column, final: Column,
+def run_then(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column], step: Column, final: Column,
              n: int, within_s: int, *, time_col: str = "trans_date",
              extra: Sequence[tuple[str, int, str]] = (),
              hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -97,13 +100,14 @@ def run_then(df: DataFrame, key: str, order: Sequence[str | Column], step: Colum
 # --- the rules ---------------------------------------------------------------
 
 def passport_hits(transactions: DataFrame, profile: DataFrame, blacklist: DataFrame, *,
-                  listed_as_of: bool = False, expiry_day_valid: bool = False) -> DataFrame:
+                  listed_as_of: bool = False, expiry_day_valid: bool = False,
+                  carry: Sequence[str] = ()) -> DataFrame:
     """Bad passport: listed (any file) or expired before the transaction.
 
     ``listed_as_of`` counts a listing only from its entry date on;
     ``expiry_day_valid`` keeps the validity day itself valid.
     """
-    t = timed(transactions).select("trans_id", "card_num", "trans_date")
+    t = timed(transactions).select("trans_id", "card_num", "trans_date", *carry)
     p = profile.select("card_num", "passport_num", "passport_valid_to", "fio", "phone")
     if listed_as_of:
         first = (blacklist.where(F.col("passport_num").isNotNull())
@@ -117,47 +121,51 @@ def passport_hits(transactions: DataFrame, profile: DataFrame, blacklist: DataFr
     hit = t.join(p, "card_num", "inner").where(F.coalesce(listed, F.lit(False)) | F.coalesce(exp, F.lit(False)))
     return hit.select("trans_id", "card_num", F.col("trans_date").alias("event_dt"),
                       F.col("passport_num").alias("passport"), "fio", "phone",
-                      F.lit(L.LABELS[L.BAD_PASSPORT]).alias("event_type"))
+                      F.lit(L.LABELS[L.BAD_PASSPORT]).alias("event_type"), *carry)
 
 
-def account_hits(transactions: DataFrame, profile: DataFrame, *, expiry_day_valid: bool = False) -> DataFrame:
+def account_hits(transactions: DataFrame, profile: DataFrame, *, expiry_day_valid: bool = False,
+                 carry: Sequence[str] = ()) -> DataFrame:
     """Expired account: the transaction is later than the account's ``valid_to``."""
-    t = timed(transactions).select("trans_id", "card_num", "trans_date")
+    t = timed(transactions).select("trans_id", "card_num", "trans_date", *carry)
     p = profile.select("card_num", "passport_num", "valid_to", "fio", "phone")
     exp = (expired_by_day if expiry_day_valid else expired)("valid_to", "trans_date")
     return t.join(p, "card_num", "inner").where(exp).select(
         "trans_id", "card_num", F.col("trans_date").alias("event_dt"),
         F.col("passport_num").alias("passport"), "fio", "phone",
-        F.lit(L.LABELS[L.EXPIRED_ACCOUNT]).alias("event_type"))
+        F.lit(L.LABELS[L.EXPIRED_ACCOUNT]).alias("event_type"), *carry)
 
 
 def city_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
               within_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
-              hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+              hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = ()) -> DataFrame:
     """City change: another city than the card's previous located transaction, under an hour later.
 
     ``cities`` maps ``terminal_id`` to ``terminal_city``; transactions on
     NULL or unlisted terminals are not part of the sequence.
     """
-    t = timed(transactions).select("trans_id", "card_num", "trans_date", "terminal", "file_date")
-    return located_city_hits(locate(t, cities), profile, within_s=within_s, hot_key_rows=hot_key_rows)
+    cols = ["trans_id", "card_num", "trans_date", "terminal", "file_date"]
+    t = timed(transactions).select(*cols, *[c for c in carry if c not in cols])
+    return located_city_hits(locate(t, cities), profile, within_s=within_s, hot_key_rows=hot_key_rows,
+                             carry=carry)
 
 
 def located_city_hits(located: DataFrame, profile: DataFrame, *,
                       within_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
-                      hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                      hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = ()) -> DataFrame:
     """City change over transactions that already carry ``terminal_city``."""
-    seq = timed(located).select("trans_id", "card_num", "trans_date", "terminal_city", "file_date")
+    cols = ["trans_id", "card_num", "trans_date", "terminal_city", "file_date"]
+    seq = timed(located).select(*cols, *[c for c in carry if c not in cols])
     order = [*SEQUENCE_ORDER, F.col("terminal_city").asc_nulls_first()]
     hit = changed_within(seq, "card_num", order, "terminal_city", within_s, hot_key_rows=hot_key_rows)
-    return to_hits(hit, profile, L.LABELS[L.CITY_CHANGE])
+    return to_hits(hit, profile, L.LABELS[L.CITY_CHANGE], carry)
 
 
 def amount_guessing_hits(transactions: DataFrame, profile: DataFrame, *,
                          rejects: int = L.AMOUNT_GUESSING_REJECTS,
                          within_s: int = L.AMOUNT_GUESSING_WITHIN_SECONDS,
                          decreasing_amounts: bool = False,
-                         hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                         hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = ()) -> DataFrame:
     """Amount guessing: ``SUCCESS`` right after ``rejects`` ``REJECT`` rows, within the bound.
 
     Results are compared exactly (case-sensitive). With
@@ -169,7 +177,7 @@ def amount_guessing_hits(transactions: DataFrame, profile: DataFrame, *,
     if decreasing_amounts:
         t = t.withColumn("_amt", parse_amount("amt"))
         cols.append("_amt")
-    t = t.select(*cols)
+    t = t.select(*cols, *[c for c in carry if c not in cols])
     extra = [("_amt", k, f"_amt_{k}") for k in range(1, rejects + 1)] if decreasing_amounts else []
     hit = run_then(t, "card_num", SEQUENCE_ORDER,
                    step=F.col("oper_result") == F.lit(L.RESULT_REJECT),
@@ -181,19 +189,52 @@ def amount_guessing_hits(transactions: DataFrame, profile: DataFrame, *,
         for a, b in zip(chain, chain[1:]):
             cond = cond & (a > b)
         hit = hit.where(F.coalesce(cond, F.lit(False)))
-    return to_hits(hit, profile, L.LABELS[L.AMOUNT_GUESSING])
+    return to_hits(hit, profile, L.LABELS[L.AMOUNT_GUESSING], carry)
 
 
 def all_hits(inputs: Inputs, *, profile: DataFrame | None = None,
-             cities: DataFrame | None = None) -> DataFrame:
+             cities: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Bag union of the four rules over the inputs taken as one batch."""
     profile = profile if profile is not None else card_profile(inputs.holders, inputs.accounts, inputs.cards)
     cities = cities if cities is not None else latest_terminal_cities(inputs.terminals)
     tx = inputs.transactions
-    return (passport_hits(tx, profile, inputs.blacklist)
-            .unionByName(account_hits(tx, profile))
-            .unionByName(city_hits(tx, profile, cities))
-            .unionByName(amount_guessing_hits(tx, profile)))
+    return (passport_hits(tx, profile, inputs.blacklist, carry=carry)
+            .unionByName(account_hits(tx, profile, carry=carry))
+            .unionByName(city_hits(tx, profile, cities, carry=carry))
+            .unionByName(amount_guessing_hits(tx, profile, carry=carry)))
+
+
+def cross_batch_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
+                     context_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
+                     hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The two sequence rules per daily batch, each batch seeing the last hour of earlier files.
+
+    Batch ``d`` is evaluated on its own rows plus, as context, rows of
+    earlier files at or after one hour before its earliest transaction;
+    only its own rows are reported, with ``batch_date = d``. An hour of
+    context covers both rules' time bounds, so patterns spanning midnight
+    are found exactly once. The batch start times are one row per file, a
+    tiny broadcast side of the range join that picks the context rows.
+    """
+    t = timed(transactions).select("trans_id", "card_num", "trans_date", "terminal", "oper_result", "file_date")
+    starts = t.groupBy("file_date").agg(F.min("trans_date").alias("_start"))
+    b = starts.select(F.col("file_date").alias("batch_date"), "_start")
+    own = t.withColumn("batch_date", F.col("file_date")).withColumn("_own", F.lit(True))
+    ctx = (t.join(F.broadcast(b), (F.col("file_date") < F.col("batch_date"))
+                  & (F.col("trans_date") >= F.col("_start") - F.make_dt_interval(secs=F.lit(context_s))))
+            .drop("_start").withColumn("_own", F.lit(False)))
+    members = own.unionByName(ctx)
+    keys = ["batch_date", "card_num"]
+    city_seq = locate(members, cities)
+    city = changed_within(city_seq, keys, [*SEQUENCE_ORDER, F.col("terminal_city").asc_nulls_first()],
+                          "terminal_city", L.CITY_CHANGE_WITHIN_SECONDS, hot_key_rows=hot_key_rows)
+    guess = run_then(members, keys, SEQUENCE_ORDER,
+                     step=F.col("oper_result") == F.lit(L.RESULT_REJECT),
+                     final=F.col("oper_result") == F.lit(L.RESULT_SUCCESS),
+                     n=L.AMOUNT_GUESSING_REJECTS, within_s=L.AMOUNT_GUESSING_WITHIN_SECONDS,
+                     hot_key_rows=hot_key_rows)
+    return (to_hits(city.where("_own"), profile, L.LABELS[L.CITY_CHANGE], ["batch_date"])
+            .unionByName(to_hits(guess.where("_own"), profile, L.LABELS[L.AMOUNT_GUESSING], ["batch_date"])))
 
 
 def as_report(hits: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -252,6 +293,11 @@ def fraud_decreasing_amounts(spark, root: str) -> DataFrame:
     return amount_guessing_hits(i.transactions, _profile(i), decreasing_amounts=True)
 
 
+def fraud_cross_batch(spark, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return cross_batch_hits(i.transactions, _profile(i), latest_terminal_cities(i.terminals))
+
+
 def fraud_report(spark, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """All four rules over the whole tables as one batch, as report rows.
 
