@@ -104,8 +104,14 @@ def fraud_by_holder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_by_terminal(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per terminal and fraud type.
+
+    A hit keeps the terminal of its own transaction row; when that is NULL
+    the terminal of another copy of the same transaction is used.
+    """
     i = Inputs(spark, root)
-    return act.fraud_by_terminal(rules.all_hits(i, carry=["terminal"]))
+    hits = rules.all_hits(i, carry=["terminal"])
+    return act.fraud_by_terminal(act.fill_terminal(hits, i.transactions))
 
 
 def rule_precision(spark: SparkSession, root: str) -> DataFrame:
