@@ -74,3 +74,8 @@ def within_seconds(earlier: str | Column, later: str | Column, seconds: int) ->
 def parse_file_date(name: str | Column) -> Column:
     """Calendar date from a DDMMYYYY token; NULL for impossible dates."""
     return F.try_to_date(_c(name), FILE_DATE_FORMAT)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal with exactly the given wall-clock time, whatever the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())

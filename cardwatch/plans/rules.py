@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import labels as L
-from cardwatch.functions.columns import expired, expired_by_day, parse_amount, within_seconds
+from cardwatch.functions.columns import expired, expired_by_day, ntz_literal, parse_amount, within_seconds
 from cardwatch.operators.profile import card_profile, flag_listed
 from cardwatch.operators.sequence import HOT_KEY_ROWS, with_previous
 from cardwatch.operators.terminals import latest_terminal_cities, locate, located_as_of, terminal_history
@@ -240,7 +240,7 @@ def cross_batch_hits(transactions: DataFrame, profile: DataFrame, cities: DataFr
 def as_report(hits: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Shape hits into report rows with ``report_dt = run_ts``."""
     return hits.select("event_dt", "passport", "fio", "phone", "event_type",
-                       F.lit(run_ts).cast("timestamp_ntz").alias("report_dt"))
+                       ntz_literal(run_ts).alias("report_dt"))
 
 
 # --- table-level entry points (spark, root) --------------------------------
