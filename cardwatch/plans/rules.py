@@ -138,7 +138,8 @@ def account_hits(transactions: DataFrame, profile: DataFrame, *, expiry_day_vali
 
 def city_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
               within_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
-              hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = ()) -> DataFrame:
+              hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = (),
+              key: str | Sequence[str] = "card_num") -> DataFrame:
     """City change: another city than the card's previous located transaction, under an hour later.
 
     ``cities`` maps ``terminal_id`` to ``terminal_city``; transactions on
@@ -147,17 +148,22 @@ def city_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
     cols = ["trans_id", "card_num", "trans_date", "terminal", "file_date"]
     t = timed(transactions).select(*cols, *[c for c in carry if c not in cols])
     return located_city_hits(locate(t, cities), profile, within_s=within_s, hot_key_rows=hot_key_rows,
-                             carry=carry)
+                             carry=carry, key=key)
 
 
 def located_city_hits(located: DataFrame, profile: DataFrame, *,
                       within_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
-                      hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = ()) -> DataFrame:
-    """City change over transactions that already carry ``terminal_city``."""
+                      hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = (),
+                      key: str | Sequence[str] = "card_num") -> DataFrame:
+    """City change over transactions that already carry ``terminal_city``.
+
+    ``key`` defaults to the card; a wider key (e.g. batch and card) keeps
+    separate sequences per value of the extra columns, which must be carried.
+    """
     cols = ["trans_id", "card_num", "trans_date", "terminal_city", "file_date"]
     seq = timed(located).select(*cols, *[c for c in carry if c not in cols])
     order = [*SEQUENCE_ORDER, F.col("terminal_city").asc_nulls_first()]
-    hit = changed_within(seq, "card_num", order, "terminal_city", within_s, hot_key_rows=hot_key_rows)
+    hit = changed_within(seq, key, order, "terminal_city", within_s, hot_key_rows=hot_key_rows)
     return to_hits(hit, profile, L.LABELS[L.CITY_CHANGE], carry)
 
 
@@ -165,7 +171,8 @@ def amount_guessing_hits(transactions: DataFrame, profile: DataFrame, *,
                          rejects: int = L.AMOUNT_GUESSING_REJECTS,
                          within_s: int = L.AMOUNT_GUESSING_WITHIN_SECONDS,
                          decreasing_amounts: bool = False,
-                         hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = ()) -> DataFrame:
+                         hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = (),
+                         key: str | Sequence[str] = "card_num") -> DataFrame:
     """Amount guessing: ``SUCCESS`` right after ``rejects`` ``REJECT`` rows, within the bound.
 
     Results are compared exactly (case-sensitive). With
@@ -179,7 +186,7 @@ def amount_guessing_hits(transactions: DataFrame, profile: DataFrame, *,
         cols.append("_amt")
     t = t.select(*cols, *[c for c in carry if c not in cols])
     extra = [("_amt", k, f"_amt_{k}") for k in range(1, rejects + 1)] if decreasing_amounts else []
-    hit = run_then(t, "card_num", SEQUENCE_ORDER,
+    hit = run_then(t, key, SEQUENCE_ORDER,
                    step=F.col("oper_result") == F.lit(L.RESULT_REJECT),
                    final=F.col("oper_result") == F.lit(L.RESULT_SUCCESS),
                    n=rejects, within_s=within_s, extra=extra, hot_key_rows=hot_key_rows)

@@ -69,20 +69,35 @@ class Warehouse:
         (df.withColumn("run_id", F.lit(run_id))
            .write.mode("append").partitionBy(part_col, "run_id").parquet(self.path(name)))
 
+    def write_part(self, name: str, df: DataFrame, part_col: str, value: str, run_id: str) -> None:
+        """Write one partition's rows under a new run, in a folder of its own.
+
+        Each write owns its leaf folder, so concurrent writers (one per
+        streaming query) never share the output committer's staging folder.
+        """
+        df.write.mode("errorifexists").parquet(self.path(f"{name}/{part_col}={value}/run_id={run_id}"))
+
+    def _append_small(self, df: DataFrame, folder: str) -> None:
+        # Small log tables: one leaf folder per append, read back recursively.
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/{uuid.uuid4().hex}")
+
+    def _read_small(self, schema: T.StructType, folder: str) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
     def commit(self, name: str, parts: DataFrame, run_id: str, at: dt.datetime | None = None) -> None:
         """Make ``run_id`` the current content of the given partitions (one column ``part``)."""
         at = at or dt.datetime.now()
         rows = parts.select(F.col(parts.columns[0]).cast("string").alias("part"),
                             ntz_literal(at).alias("committed_at"),
                             F.lit(run_id).alias("run_id"))
-        rows.coalesce(1).write.mode("append").parquet(self._commits_path(name))
+        self._append_small(rows, self._commits_path(name))
 
     def current_runs(self, name: str) -> DataFrame:
         """Latest committed run per partition: ``part, run_id``."""
         path = self._commits_path(name)
         if not self._exists(path):
             return self.spark.createDataFrame([], "part string, run_id string")
-        c = self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
+        c = self._read_small(COMMIT_SCHEMA, path)
         w = Window.partitionBy("part").orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
         return c.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("part", "run_id")
 
@@ -113,18 +128,17 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         if not self._exists(self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        return self._read_small(LEDGER_SCHEMA, self.ledger_path)
 
     def append_ledger(self, batches: DataFrame, run_id: str, at: dt.datetime | None = None) -> None:
         """Record batches (column ``batch_date``) as finished by ``run_id``; the report's commit."""
         at = at or dt.datetime.now()
-        (batches.select("batch_date", ntz_literal(at).alias("finished_at"),
-                        F.lit(run_id).alias("run_id"))
-         .coalesce(1).write.mode("append").parquet(self.ledger_path))
+        self._append_small(batches.select("batch_date", ntz_literal(at).alias("finished_at"),
+                                          F.lit(run_id).alias("run_id")), self.ledger_path)
 
     def seed_ledger(self, ledger: DataFrame) -> None:
         """Start the ledger from an existing list of finished days."""
-        ledger.select("batch_date", "finished_at", "run_id").coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._append_small(ledger.select("batch_date", "finished_at", "run_id"), self.ledger_path)
 
     def write_report(self, report: DataFrame, run_id: str) -> None:
         """Write report rows (with ``batch_date``) as a new, uncommitted run."""
