@@ -9,7 +9,7 @@ time segments instead:
    key costs nothing extra in the shuffle). Keys with more than
    ``hot_key_rows`` rows are *hot*. There are at most ``rows / hot_key_rows``
    of them, so the table of hot keys has a proven size bound and is
-   broadcast.
+   broadcast. When there is none, a plain window by key is used.
 2. Rows of a hot key get a segment number: their time bucket, with the
    bucket width chosen so a segment holds about ``hot_key_rows`` rows. Cold
    keys form a single segment 0.
@@ -49,9 +49,13 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order]
 
 
-def segment(df: DataFrame, key: str | Sequence[str], time_col: str,
-            hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Add ``_seg`` (0 for cold keys, a time bucket >= 1 for hot keys) and ``_hot``."""
+def hot_keys(df: DataFrame, key: str | Sequence[str], time_col: str,
+             hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with more than ``hot_key_rows`` rows, their first time and segment width (seconds).
+
+    At most ``total_rows / hot_key_rows`` rows; the result is cached because
+    both the plan choice and the broadcast join use it.
+    """
     keys = _keys(key)
     stats = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"),
@@ -60,7 +64,14 @@ def segment(df: DataFrame, key: str | Sequence[str], time_col: str,
              .where(F.col("_n") > F.lit(hot_key_rows)))
     span = F.coalesce(seconds_between("_t0", "_t1"), F.lit(0)) + F.lit(1)
     width = F.greatest(F.lit(1), F.ceil(span * F.lit(hot_key_rows) / F.col("_n"))).cast("long")
-    hot = stats.select(*keys, "_t0", width.alias("_w"))
+    return stats.select(*keys, "_t0", width.alias("_w")).persist()
+
+
+def segment(df: DataFrame, key: str | Sequence[str], time_col: str,
+            hot_key_rows: int = HOT_KEY_ROWS, hot: DataFrame | None = None) -> DataFrame:
+    """Add ``_seg`` (0 for cold keys, a time bucket >= 1 for hot keys) and ``_hot``."""
+    keys = _keys(key)
+    hot = hot if hot is not None else hot_keys(df, keys, time_col, hot_key_rows)
     # At most total_rows / hot_key_rows rows: safe to broadcast at any scale.
     x = df.join(F.broadcast(hot), on=keys, how="left")
     bucket = F.floor(seconds_between("_t0", time_col) / F.col("_w")) + F.lit(1)
@@ -81,13 +92,18 @@ def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str |
     """
     keys = _keys(key)
     depth = max(k for _, k, _ in lags)
-    x = segment(df, keys, time_col, hot_key_rows)
     ordered = _order_cols(order)
-    w_seg = Window.partitionBy(*keys, "_seg").orderBy(*ordered)
 
     def add_lags(frame: DataFrame, w: Window) -> DataFrame:
         return frame.withColumns({out: F.lag(src, k).over(w) for src, k, out in lags})
 
+    hot = hot_keys(df, keys, time_col, hot_key_rows)
+    if hot.limit(1).count() == 0:
+        # No hot key: one window partitioned by the key is balanced.
+        return add_lags(df, Window.partitionBy(*keys).orderBy(*ordered))
+    x = segment(df, keys, time_col, hot_key_rows, hot)
+    w_seg = Window.partitionBy(*keys, "_seg").orderBy(*ordered)
+
     main = add_lags(x.withColumn("_rn", F.row_number().over(w_seg)), w_seg)
     main = main.where(~(F.col("_hot") & (F.col("_rn") <= depth)))
 
@@ -111,7 +127,12 @@ def with_count_before(df: DataFrame, key: str | Sequence[str], order: Sequence[s
     of the key's earlier segments.
     """
     keys = _keys(key)
-    x = segment(df, keys, time_col, hot_key_rows).withColumn("_f", F.coalesce(flag.cast("long"), F.lit(0)))
+    hot = hot_keys(df, keys, time_col, hot_key_rows)
+    if hot.limit(1).count() == 0:
+        w = Window.partitionBy(*keys).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+        f = F.coalesce(flag.cast("long"), F.lit(0))
+        return df.withColumn(out, F.coalesce(F.sum(f).over(w), F.lit(0)).cast("long"))
+    x = segment(df, keys, time_col, hot_key_rows, hot).withColumn("_f", F.coalesce(flag.cast("long"), F.lit(0)))
     w_seg = Window.partitionBy(*keys, "_seg").orderBy(*_order_cols(order))
     local = x.withColumn("_local", F.coalesce(
         F.sum("_f").over(w_seg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

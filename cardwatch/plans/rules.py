@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import labels as L
@@ -224,12 +224,19 @@ def cross_batch_hits(transactions: DataFrame, profile: DataFrame, cities: DataFr
     tiny broadcast side of the range join that picks the context rows.
     """
     t = timed(transactions).select("trans_id", "card_num", "trans_date", "terminal", "oper_result", "file_date")
-    starts = t.groupBy("file_date").agg(F.min("trans_date").alias("_start"))
+    back = F.make_dt_interval(secs=F.lit(context_s))
+    # One row per batch (a day): tiny, so the global window and broadcasts below are cheap.
+    starts = t.groupBy("file_date").agg(F.min("trans_date").alias("_start")).persist()
+    later = Window.orderBy(F.col("file_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    need = starts.select("file_date", F.min("_start").over(later).alias("_need_from"))
+    # Only rows some later batch can use as context reach the range join.
+    cand = (t.join(F.broadcast(need), "file_date")
+             .where(F.col("trans_date") >= F.col("_need_from") - back).drop("_need_from"))
     b = starts.select(F.col("file_date").alias("batch_date"), "_start")
     own = t.withColumn("batch_date", F.col("file_date")).withColumn("_own", F.lit(True))
-    ctx = (t.join(F.broadcast(b), (F.col("file_date") < F.col("batch_date"))
-                  & (F.col("trans_date") >= F.col("_start") - F.make_dt_interval(secs=F.lit(context_s))))
-            .drop("_start").withColumn("_own", F.lit(False)))
+    ctx = (cand.join(F.broadcast(b), (F.col("file_date") < F.col("batch_date"))
+                     & (F.col("trans_date") >= F.col("_start") - back))
+               .drop("_start").withColumn("_own", F.lit(False)))
     members = own.unionByName(ctx)
     keys = ["batch_date", "card_num"]
     city_seq = locate(members, cities)
