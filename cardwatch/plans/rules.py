@@ -251,6 +251,47 @@ def cross_batch_hits(transactions: DataFrame, profile: DataFrame, cities: DataFr
             .unionByName(to_hits(guess.where("_own"), profile, L.LABELS[L.AMOUNT_GUESSING], ["batch_date"])))
 
 
+NIGHT_END_HOUR = 6
+
+
+def night_ecom_burst_hits(transactions: DataFrame, cities_or_types: DataFrame, *,
+                          payments: int = 3, within_s: int = 3600,
+                          hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Runs of ``payments`` consecutive night-time internet payments on a card within ``within_s``.
+
+    A row is flagged when it and the ``payments - 1`` rows before it on the
+    card are all ``PAYMENT``s on an internet (``ECOM``) terminal before
+    06:00, the first less than ``within_s`` seconds earlier. Terminal types
+    come from each terminal's latest snapshot, compared case-insensitively.
+    Output: the flagged row with the burst's start and summed amount.
+    """
+    types = cities_or_types.select(F.col("terminal_id").alias("terminal"), "terminal_type")
+    t = (timed(transactions).join(types, "terminal", "left")
+         .withColumn("_amt", parse_amount("amt"))
+         .select("trans_id", "card_num", "trans_date", "file_date", "terminal", "_amt",
+                 (F.coalesce(F.upper("terminal_type") == "ECOM", F.lit(False))
+                  & F.coalesce(F.upper("oper_type") == "PAYMENT", F.lit(False))
+                  & (F.hour("trans_date") < NIGHT_END_HOUR)).alias("_night_ecom")))
+    n = payments - 1
+    extra = [("trans_date", n, "burst_start")] + [("_amt", k, f"_amt_{k}") for k in range(1, n + 1)]
+    hit = run_then(t, "card_num", SEQUENCE_ORDER, step=F.col("_night_ecom"), final=F.col("_night_ecom"),
+                   n=n, within_s=within_s, extra=extra, hot_key_rows=hot_key_rows)
+    total = F.col("_amt")
+    for k in range(1, n + 1):
+        total = total + F.col(f"_amt_{k}")
+    return hit.select("trans_id", "card_num", F.col("trans_date").alias("event_dt"), "terminal",
+                      "burst_start", total.cast("decimal(12,2)").alias("burst_amount"))
+
+
+def latest_terminal_types(terminals: DataFrame) -> DataFrame:
+    """``terminal_id, terminal_type`` from the latest snapshot listing each terminal (smallest type on a tie)."""
+    w = Window.partitionBy("terminal_id")
+    return (terminals.select("terminal_id", "terminal_type", "file_date")
+            .withColumn("_last", F.max("file_date").over(w))
+            .where(F.col("file_date") == F.col("_last"))
+            .groupBy("terminal_id").agg(F.min("terminal_type").alias("terminal_type")))
+
+
 def as_report(hits: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Shape hits into report rows with ``report_dt = run_ts``."""
     return hits.select("event_dt", "passport", "fio", "phone", "event_type",
@@ -312,6 +353,12 @@ def fraud_cross_batch(spark, root: str) -> DataFrame:
     return cross_batch_hits(i.transactions, _profile(i), latest_terminal_cities(i.terminals))
 
 
+def night_ecom_bursts(spark, root: str) -> DataFrame:
+    """Cards paying three times at night on internet terminals within an hour."""
+    i = Inputs(spark, root)
+    return night_ecom_burst_hits(i.transactions, latest_terminal_types(i.terminals))
+
+
 def fraud_report(spark, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """All four rules over the whole tables as one batch, as report rows.
 

@@ -31,6 +31,7 @@ QUERIES = {
     "fraud_expiry_day_valid": rules.fraud_expiry_day_valid,
     "fraud_decreasing_amounts": rules.fraud_decreasing_amounts,
     "fraud_cross_batch": rules.fraud_cross_batch,
+    "night_ecom_bursts": rules.night_ecom_bursts,
     "key_violations": analysis.key_violations,
     "orphan_keys": analysis.orphan_keys,
     "transaction_quarantine": analysis.transaction_quarantine,
