@@ -111,3 +111,26 @@ def blacklist_current(blacklist: DataFrame) -> DataFrame:
                  F.min("file_date").alias("first_file_date"),
                  F.max("file_date").alias("last_file_date"),
                  F.count_distinct("entry_dt").alias("listings")))
+
+
+def blacklist_state(rows: DataFrame) -> DataFrame:
+    """Merge state of the blacklist: one row per (passport, entry date) with its file range."""
+    return (rows.where(F.col("passport_num").isNotNull())
+            .groupBy("passport_num", "entry_dt")
+            .agg(F.min("file_date").alias("first_file_date"), F.max("file_date").alias("last_file_date")))
+
+
+def merge_blacklist(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fold a day's blacklist rows into the state; merging the same rows again changes nothing."""
+    return (state.unionByName(blacklist_state(rows))
+            .groupBy("passport_num", "entry_dt")
+            .agg(F.min("first_file_date").alias("first_file_date"), F.max("last_file_date").alias("last_file_date")))
+
+
+def blacklist_from_state(state: DataFrame) -> DataFrame:
+    """The per-passport view of :func:`blacklist_current` from the merge state."""
+    return (state.groupBy("passport_num")
+            .agg(F.min("entry_dt").alias("first_entry_dt"),
+                 F.min("first_file_date").alias("first_file_date"),
+                 F.max("last_file_date").alias("last_file_date"),
+                 F.count_distinct("entry_dt").alias("listings")))

@@ -90,6 +90,44 @@ def terminal_history(terminals: DataFrame) -> DataFrame:
                     .select("terminal_id", "valid_from", "valid_to", *ATTRS))
 
 
+def one_row_per_terminal(snapshot: DataFrame) -> DataFrame:
+    """A snapshot with one row per terminal: the smallest (type, city, address), NULL first."""
+    pick = Window.partitionBy("terminal_id").orderBy(*[F.col(a).asc_nulls_first() for a in ATTRS])
+    return (snapshot.select("terminal_id", *ATTRS).withColumn("_r", F.row_number().over(pick))
+            .where(F.col("_r") == 1).drop("_r"))
+
+
+def advance_history(history: DataFrame, snapshot: DataFrame, snap_date) -> DataFrame:
+    """Upsert one day's snapshot into the version history (snapshots applied in date order).
+
+    Open versions (``valid_to`` NULL) whose terminal is listed with the same
+    attributes stay open; changed or missing ones are closed at
+    ``snap_date``; changed and new terminals open a version from
+    ``snap_date``. Applying the latest snapshot again changes nothing.
+    """
+    day = F.lit(snap_date).cast("date")
+    closed = history.where(F.col("valid_to").isNotNull())
+    open_ = history.where(F.col("valid_to").isNull())
+    snap = one_row_per_terminal(snapshot).select("terminal_id", *[F.col(a).alias(f"_n_{a}") for a in ATTRS])
+    j = open_.join(snap.withColumn("_in_snap", F.lit(True)), "terminal_id", "full_outer")
+    listed = F.coalesce(F.col("_in_snap"), F.lit(False))
+    had = F.col("valid_from").isNotNull()
+    same = F.lit(True)
+    for a in ATTRS:
+        same = same & F.col(a).eqNullSafe(F.col(f"_n_{a}"))
+    keep = j.where(had & listed & same).select("terminal_id", "valid_from", "valid_to", *ATTRS)
+    close = j.where(had & ~(listed & same)).select("terminal_id", "valid_from", day.alias("valid_to"), *ATTRS)
+    opened = j.where(listed & ~(had & same)).select(
+        "terminal_id", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
+        *[F.col(f"_n_{a}").alias(a) for a in ATTRS])
+    return closed.unionByName(keep).unionByName(close).unionByName(opened)
+
+
+def empty_history(spark) -> DataFrame:
+    return spark.createDataFrame([], "terminal_id string, valid_from date, valid_to date, terminal_type string, "
+                                     "terminal_city string, terminal_address string")
+
+
 def located_as_of(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Attach the city of the terminal version valid on the transaction's day.
 
