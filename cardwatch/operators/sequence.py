@@ -35,8 +35,17 @@ from pyspark.sql import functions as F
 from cardwatch.functions.columns import seconds_between
 
 # A key with more rows than this is split into time segments of about this
-# many rows. At most total_rows / HOT_KEY_ROWS keys can be hot.
+# many rows. At most total_rows / HOT_KEY_ROWS keys can be hot. A session
+# can set its own value with the setting below.
 HOT_KEY_ROWS = 5_000_000
+HOT_KEY_ROWS_SETTING = "spark.cardwatch.hotKeyRows"
+
+
+def resolve_hot_key_rows(df: DataFrame, hot_key_rows: int | None) -> int:
+    """The explicit value, else the session setting, else :data:`HOT_KEY_ROWS`."""
+    if hot_key_rows is not None:
+        return int(hot_key_rows)
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
 _HELPERS = ["_seg", "_rn", "_hot", "_t0", "_w"]
 
@@ -50,13 +59,14 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
 
 
 def hot_keys(df: DataFrame, key: str | Sequence[str], time_col: str,
-             hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+             hot_key_rows: int | None = None) -> DataFrame:
     """Keys with more than ``hot_key_rows`` rows, their first time and segment width (seconds).
 
     At most ``total_rows / hot_key_rows`` rows; the result is cached because
     both the plan choice and the broadcast join use it.
     """
     keys = _keys(key)
+    hot_key_rows = resolve_hot_key_rows(df, hot_key_rows)
     stats = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"),
                   F.min(time_col).alias("_t0"),
@@ -68,9 +78,10 @@ def hot_keys(df: DataFrame, key: str | Sequence[str], time_col: str,
 
 
 def segment(df: DataFrame, key: str | Sequence[str], time_col: str,
-            hot_key_rows: int = HOT_KEY_ROWS, hot: DataFrame | None = None) -> DataFrame:
+            hot_key_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Add ``_seg`` (0 for cold keys, a time bucket >= 1 for hot keys) and ``_hot``."""
     keys = _keys(key)
+    hot_key_rows = resolve_hot_key_rows(df, hot_key_rows)
     hot = hot if hot is not None else hot_keys(df, keys, time_col, hot_key_rows)
     # At most total_rows / hot_key_rows rows: safe to broadcast at any scale.
     x = df.join(F.broadcast(hot), on=keys, how="left")
@@ -82,7 +93,7 @@ def segment(df: DataFrame, key: str | Sequence[str], time_col: str,
 
 def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column],
                   lags: Sequence[tuple[str, int, str]], *, time_col: str,
-                  hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                  hot_key_rows: int | None = None) -> DataFrame:
     """Add ``lag(source, offset)`` columns over each key's ordered sequence.
 
     ``lags`` holds ``(source column, offset >= 1, output name)`` triples. The
@@ -91,6 +102,7 @@ def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str |
     one task.
     """
     keys = _keys(key)
+    hot_key_rows = resolve_hot_key_rows(df, hot_key_rows)
     depth = max(k for _, k, _ in lags)
     ordered = _order_cols(order)
 
@@ -119,7 +131,7 @@ def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str |
 
 def with_count_before(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column],
                       flag: Column, out: str, *, time_col: str,
-                      hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                      hot_key_rows: int | None = None) -> DataFrame:
     """Add ``out`` = number of earlier rows of the same key where ``flag`` is true.
 
     A running count that stays balanced for hot keys: each segment counts
@@ -127,6 +139,7 @@ def with_count_before(df: DataFrame, key: str | Sequence[str], order: Sequence[s
     of the key's earlier segments.
     """
     keys = _keys(key)
+    hot_key_rows = resolve_hot_key_rows(df, hot_key_rows)
     hot = hot_keys(df, keys, time_col, hot_key_rows)
     if hot.limit(1).count() == 0:
         w = Window.partitionBy(*keys).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, -1)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cardwatch import labels as L
 from cardwatch.functions.columns import expired, expired_by_day, ntz_literal, parse_amount, within_seconds
 from cardwatch.operators.profile import card_profile, flag_listed
-from cardwatch.operators.sequence import HOT_KEY_ROWS, with_previous
+from cardwatch.operators.sequence import with_previous
 from cardwatch.operators.terminals import latest_terminal_cities, locate, located_as_of, terminal_history
 from cardwatch.sources.tables import Inputs
 
@@ -65,7 +65,7 @@ def to_hits(flagged: DataFrame, profile: DataFrame, label: str, carry: Sequence[
 
 def changed_within(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column], value: str,
                    within_s: int, *, time_col: str = "trans_date",
-                   hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   hot_key_rows: int | None = None) -> DataFrame:
     """Rows whose ``value`` differs from the previous row's, less than ``within_s`` seconds later.
 
     Both values must be non-NULL; text is compared exactly.
@@ -81,7 +81,7 @@ def changed_within(df: DataFrame, key: str | Sequence[str], order: Sequence[str
 def run_then(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column], step: Column, final: Column,
              n: int, within_s: int, *, time_col: str = "trans_date",
              extra: Sequence[tuple[str, int, str]] = (),
-             hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+             hot_key_rows: int | None = None) -> DataFrame:
     """Rows matching ``final`` directly after ``n`` rows matching ``step``, within a time bound.
 
     ``step`` and ``final`` are boolean columns over the row; the first of
@@ -138,7 +138,7 @@ def account_hits(transactions: DataFrame, profile: DataFrame, *, expiry_day_vali
 
 def city_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
               within_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
-              hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = (),
+              hot_key_rows: int | None = None, carry: Sequence[str] = (),
               key: str | Sequence[str] = "card_num") -> DataFrame:
     """City change: another city than the card's previous located transaction, under an hour later.
 
@@ -153,7 +153,7 @@ def city_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
 
 def located_city_hits(located: DataFrame, profile: DataFrame, *,
                       within_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
-                      hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = (),
+                      hot_key_rows: int | None = None, carry: Sequence[str] = (),
                       key: str | Sequence[str] = "card_num") -> DataFrame:
     """City change over transactions that already carry ``terminal_city``.
 
@@ -171,7 +171,7 @@ def amount_guessing_hits(transactions: DataFrame, profile: DataFrame, *,
                          rejects: int = L.AMOUNT_GUESSING_REJECTS,
                          within_s: int = L.AMOUNT_GUESSING_WITHIN_SECONDS,
                          decreasing_amounts: bool = False,
-                         hot_key_rows: int = HOT_KEY_ROWS, carry: Sequence[str] = (),
+                         hot_key_rows: int | None = None, carry: Sequence[str] = (),
                          key: str | Sequence[str] = "card_num") -> DataFrame:
     """Amount guessing: ``SUCCESS`` right after ``rejects`` ``REJECT`` rows, within the bound.
 
@@ -213,7 +213,7 @@ def all_hits(inputs: Inputs, *, profile: DataFrame | None = None,
 
 def cross_batch_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
                      context_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
-                     hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                     hot_key_rows: int | None = None) -> DataFrame:
     """The two sequence rules per daily batch, each batch seeing the last hour of earlier files.
 
     Batch ``d`` is evaluated on its own rows plus, as context, rows of
@@ -256,7 +256,7 @@ NIGHT_END_HOUR = 6
 
 def night_ecom_burst_hits(transactions: DataFrame, cities_or_types: DataFrame, *,
                           payments: int = 3, within_s: int = 3600,
-                          hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                          hot_key_rows: int | None = None) -> DataFrame:
     """Runs of ``payments`` consecutive night-time internet payments on a card within ``within_s``.
 
     A row is flagged when it and the ``payments - 1`` rows before it on the

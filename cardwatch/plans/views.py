@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.columns import seconds_between
 from cardwatch.operators import profile as prof
 from cardwatch.operators import terminals as term
-from cardwatch.operators.sequence import HOT_KEY_ROWS, with_previous
+from cardwatch.operators.sequence import with_previous
 from cardwatch.plans.rules import SEQUENCE_ORDER, timed
 from cardwatch.sources.tables import Inputs
 
@@ -76,7 +76,7 @@ def multi_city_transactions(spark: SparkSession, root: str) -> DataFrame:
         "trans_id", "trans_date", "card_num", "terminal_city", "fio", "passport", "phone")
 
 
-def previous_locations(located: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def previous_locations(located: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """Each located row with the city and time of the card's previous located row."""
     seq = timed(located).select("trans_id", "card_num", "trans_date", "terminal_city", "file_date")
     order = [*SEQUENCE_ORDER, F.col("terminal_city").asc_nulls_first()]
@@ -92,7 +92,7 @@ def previous_location(spark: SparkSession, root: str) -> DataFrame:
     return previous_locations(term.located_transactions(i.transactions, i.terminals))
 
 
-def result_histories(transactions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def result_histories(transactions: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """Each timed transaction with the card's three previous results and the time three rows back."""
     seq = timed(transactions).select("trans_id", "card_num", "trans_date", "oper_result", "file_date")
     out = with_previous(seq, "card_num", SEQUENCE_ORDER,

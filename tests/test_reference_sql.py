@@ -62,3 +62,15 @@ def test_rules_find_hits_at_sf001(spark):
     root = data_dir("sf0.01")
     for name in ["fraud_passport", "fraud_account", "fraud_city", "fraud_amount_guessing"]:
         assert assert_matches_sql(QUERIES[name](spark, root), root, "cardwatch.plans", name) > 0
+
+
+@pytest.mark.parametrize("name", ["fraud_city", "fraud_amount_guessing", "previous_location", "result_history",
+                                  "rejected_attempt_runs", "card_city_pairs", "night_ecom_bursts"])
+def test_sequence_queries_match_with_the_busiest_card_split(spark, name):
+    # The busiest card of sf0.01 has a few thousand rows: a low threshold makes it hot.
+    root = data_dir("sf0.01")
+    spark.conf.set("spark.cardwatch.hotKeyRows", "1500")
+    try:
+        assert_matches_sql(QUERIES[name](spark, root), root, "cardwatch.plans", name)
+    finally:
+        spark.conf.unset("spark.cardwatch.hotKeyRows")
