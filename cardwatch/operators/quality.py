@@ -50,6 +50,7 @@ def orphans(child: DataFrame, ref: Column, parent: DataFrame, parent_key: Column
 
 def orphan_keys(holders: DataFrame, accounts: DataFrame, cards: DataFrame,
                 transactions: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Orphans of the four references: account to holder, card to account, transaction to card and to terminal."""
     return (orphans(accounts, F.col("client"), holders, F.col("client_id"), "account_client")
             .unionByName(orphans(cards, F.col("account_num"), accounts, F.col("account_num"), "card_account"))
             .unionByName(orphans(transactions, F.col("card_num"), cards, card_key("card_num"), "transaction_card"))

@@ -41,6 +41,7 @@ def locate(transactions: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def located_transactions(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Every transaction row with its terminal's city from the latest snapshot listing the terminal."""
     t = transactions.select("trans_id", "trans_date", "card_num", "terminal", "file_date")
     return locate(t, latest_terminal_cities(terminals)).select(
         "trans_id", "trans_date", "card_num", "terminal", "terminal_city", "file_date")
@@ -124,6 +125,7 @@ def advance_history(history: DataFrame, snapshot: DataFrame, snap_date) -> DataF
 
 
 def empty_history(spark) -> DataFrame:
+    """A version history with no versions, to start upserting snapshots into."""
     return spark.createDataFrame([], "terminal_id string, valid_from date, valid_to date, terminal_type string, "
                                      "terminal_city string, terminal_address string")
 

@@ -22,38 +22,46 @@ from cardwatch.sources.tables import Inputs
 # --- data quality -----------------------------------------------------------
 
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key values on more than one row in the bank dimensions and within a terminal snapshot."""
     i = Inputs(spark, root)
     return qa.key_violations(i.holders, i.accounts, i.cards, i.terminals)
 
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """References with no parent row, counted per value."""
     i = Inputs(spark, root)
     return qa.orphan_keys(i.holders, i.accounts, i.cards, i.transactions, i.terminals)
 
 
 def transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction rows that cannot enter the warehouse, one row per reason, to send back to the processing centre."""
     return qa.transaction_quarantine(Inputs(spark, root).transactions)
 
 
 def transaction_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction id, from its earliest file, with the number of copies received."""
     return qa.transaction_dedup(Inputs(spark, root).transactions)
 
 
 def late_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Rows delivered in the file of a later day than the one they happened on, with the days of delay."""
     return qa.late_transactions(Inputs(spark, root).transactions)
 
 
 def blacklist_current(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed passport with its first listing date and the range of files listing it."""
     return qa.blacklist_current(Inputs(spark, root).blacklist)
 
 
 def shared_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Holders linked through a shared passport or phone, transitively, in groups of two or more."""
     return _identity_groups(Inputs(spark, root).holders)
 
 
 # --- landing folder ---------------------------------------------------------
 
 def batch_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Days in the landing folder and which of their three files are present and non-empty."""
     return inbox.batch_manifest(Inputs(spark, root).inbox)
 
 
@@ -68,38 +76,46 @@ def pending_batches(spark: SparkSession, root: str) -> DataFrame:
 # --- activity ---------------------------------------------------------------
 
 def rejected_attempt_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of two or more consecutive rejects per card and whether a success ended them."""
     return act.rejected_attempt_runs(Inputs(spark, root).transactions)
 
 
 def card_city_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Fast moves between two cities (under an hour, consecutive uses of a card), per city pair."""
     i = Inputs(spark, root)
     return act.card_city_pairs(previous_locations(located_transactions(i.transactions, i.terminals)))
 
 
 def card_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per card and day: transactions, rejects, accepted amount and distinct terminals."""
     return act.card_daily_activity(qa.transaction_dedup(Inputs(spark, root).transactions))
 
 
 def approx_multi_city_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct cities per card (exact for small counts), cheap enough for every card daily."""
     i = Inputs(spark, root)
     return act.approx_multi_city_cards(located_transactions(i.transactions, i.terminals))
 
 
 def approx_daily_active_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct cards used per day."""
     return act.approx_daily_active_cards(Inputs(spark, root).transactions)
 
 
 def amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of accepted amounts per operation type."""
     return act.amount_quantiles(qa.transaction_dedup(Inputs(spark, root).transactions))
 
 
 # --- fraud analytics --------------------------------------------------------
 
 def fraud_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily report rows and affected passports per fraud type, over the one-batch report."""
     return act.fraud_daily_summary(rules.fraud_report(spark, root))
 
 
 def fraud_by_holder(spark: SparkSession, root: str) -> DataFrame:
+    """One line per flagged holder for the call centre, over the one-batch report."""
     return act.fraud_by_holder(rules.fraud_report(spark, root))
 
 
@@ -115,6 +131,7 @@ def fraud_by_terminal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Each rule's flagged transactions measured against the confirmed fraud labels."""
     i = Inputs(spark, root)
     return act.rule_precision(rules.all_hits(i), i.labels)
 

@@ -305,21 +305,25 @@ def _profile(inputs: Inputs) -> DataFrame:
 
 
 def fraud_passport(spark, root: str) -> DataFrame:
+    """Bad passport over the whole tables: holder's passport listed (any file) or expired before the transaction."""
     i = Inputs(spark, root)
     return passport_hits(i.transactions, _profile(i), i.blacklist)
 
 
 def fraud_account(spark, root: str) -> DataFrame:
+    """Expired account over the whole tables: transaction after the account's end."""
     i = Inputs(spark, root)
     return account_hits(i.transactions, _profile(i))
 
 
 def fraud_city(spark, root: str) -> DataFrame:
+    """City change over the whole tables: another city than the card's previous located transaction, under an hour later."""
     i = Inputs(spark, root)
     return city_hits(i.transactions, _profile(i), latest_terminal_cities(i.terminals))
 
 
 def fraud_amount_guessing(spark, root: str) -> DataFrame:
+    """Amount guessing over the whole tables: a success right after three rejects within twenty minutes."""
     i = Inputs(spark, root)
     return amount_guessing_hits(i.transactions, _profile(i))
 
@@ -332,11 +336,13 @@ def fraud_city_as_of(spark, root: str) -> DataFrame:
 
 
 def fraud_passport_as_of(spark, root: str) -> DataFrame:
+    """Bad passport with a listing counting only from its entry date on."""
     i = Inputs(spark, root)
     return passport_hits(i.transactions, _profile(i), i.blacklist, listed_as_of=True)
 
 
 def fraud_expiry_day_valid(spark, root: str) -> DataFrame:
+    """Bad passport and expired account with the validity day itself still valid."""
     i = Inputs(spark, root)
     p = _profile(i)
     return (passport_hits(i.transactions, p, i.blacklist, expiry_day_valid=True)
@@ -344,11 +350,13 @@ def fraud_expiry_day_valid(spark, root: str) -> DataFrame:
 
 
 def fraud_decreasing_amounts(spark, root: str) -> DataFrame:
+    """Amount guessing that also requires the four amounts to fall strictly."""
     i = Inputs(spark, root)
     return amount_guessing_hits(i.transactions, _profile(i), decreasing_amounts=True)
 
 
 def fraud_cross_batch(spark, root: str) -> DataFrame:
+    """City change and amount guessing per daily batch, each batch seeing the last hour of earlier files."""
     i = Inputs(spark, root)
     return cross_batch_hits(i.transactions, _profile(i), latest_terminal_cities(i.terminals))
 

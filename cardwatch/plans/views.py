@@ -24,25 +24,30 @@ def _profile(i: Inputs) -> DataFrame:
 
 
 def client_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Holders joined to their accounts, with the full name."""
     i = Inputs(spark, root)
     return prof.client_accounts(i.holders, i.accounts)
 
 
 def card_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The card profile: one row per stored card with its account and holder."""
     return _profile(Inputs(spark, root))
 
 
 def enriched_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction on a known card with its profile columns."""
     i = Inputs(spark, root)
     return prof.enriched_transactions(i.transactions, _profile(i))
 
 
 def blacklisted_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Profiled transactions flagged when the holder's passport is listed, never multiplied."""
     i = Inputs(spark, root)
     return prof.blacklisted_transactions(i.transactions, _profile(i), i.blacklist)
 
 
 def located_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction with its terminal's city from the latest snapshot."""
     i = Inputs(spark, root)
     return term.located_transactions(i.transactions, i.terminals)
 
@@ -64,11 +69,13 @@ def multi_city_holders(located: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def multi_city_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Known cards used in more than one city, per holder group."""
     i = Inputs(spark, root)
     return multi_city_holders(term.located_transactions(i.transactions, i.terminals), _profile(i))
 
 
 def multi_city_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The located transactions of multi-city cards with holder details."""
     i = Inputs(spark, root)
     located = term.located_transactions(i.transactions, i.terminals)
     groups = multi_city_holders(located, _profile(i)).drop("n_cities")
@@ -88,6 +95,7 @@ def previous_locations(located: DataFrame, hot_key_rows: int | None = None) -> D
 
 
 def previous_location(spark: SparkSession, root: str) -> DataFrame:
+    """Each located transaction with the card's previous located city, time and gap."""
     i = Inputs(spark, root)
     return previous_locations(term.located_transactions(i.transactions, i.terminals))
 
@@ -104,18 +112,22 @@ def result_histories(transactions: DataFrame, hot_key_rows: int | None = None) -
 
 
 def result_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each timed transaction with the card's three previous results and the time three rows back."""
     return result_histories(Inputs(spark, root).transactions)
 
 
 def terminal_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each terminal over the daily snapshots, with validity ranges."""
     return term.terminal_history(Inputs(spark, root).terminals)
 
 
 def terminal_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Terminals whose city changed between consecutive versions."""
     return term.terminal_relocations(term.terminal_history(Inputs(spark, root).terminals))
 
 
 def located_transactions_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions with the terminal city valid on their day, from the version history."""
     i = Inputs(spark, root)
     t = i.transactions.select("trans_id", "trans_date", "card_num", "terminal")
     return term.located_as_of(t, term.terminal_history(i.terminals)).select(

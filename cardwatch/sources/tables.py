@@ -10,6 +10,7 @@ from cardwatch.schemas import TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table's Parquet dataset under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

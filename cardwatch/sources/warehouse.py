@@ -40,6 +40,7 @@ LEDGER_SCHEMA = T.StructType([
 
 
 def new_run_id() -> str:
+    """A unique, time-ordered id for one write."""
     return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
