@@ -48,6 +48,7 @@ def resolve_hot_key_rows(df: DataFrame, hot_key_rows: int | None) -> int:
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
 _HELPERS = ["_seg", "_rn", "_hot", "_t0", "_w"]
+_FIRST_SEGMENT = -(2 ** 62)
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -85,21 +86,24 @@ def segment(df: DataFrame, key: str | Sequence[str], time_col: str,
     hot = hot if hot is not None else hot_keys(df, keys, time_col, hot_key_rows)
     # At most total_rows / hot_key_rows rows: safe to broadcast at any scale.
     x = df.join(F.broadcast(hot), on=keys, how="left")
+    # Rows before the first time get buckets <= 0; rows without a time sort first.
     bucket = F.floor(seconds_between("_t0", time_col) / F.col("_w")) + F.lit(1)
     return (x.withColumn("_hot", F.col("_w").isNotNull())
-             .withColumn("_seg", F.when(F.col("_hot"), F.coalesce(bucket, F.lit(0)))
+             .withColumn("_seg", F.when(F.col("_hot"), F.coalesce(bucket, F.lit(_FIRST_SEGMENT)))
                          .otherwise(F.lit(0)).cast("long")))
 
 
 def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column],
                   lags: Sequence[tuple[str, int, str]], *, time_col: str,
-                  hot_key_rows: int | None = None) -> DataFrame:
+                  hot_key_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Add ``lag(source, offset)`` columns over each key's ordered sequence.
 
     ``lags`` holds ``(source column, offset >= 1, output name)`` triples. The
     result has the input's rows and columns plus the outputs, exactly as a
     window partitioned by ``key`` would give, without putting a hot key in
-    one task.
+    one task. ``hot`` may pass a table from :func:`hot_keys` computed once
+    for several sequences over the same keys; any such table gives the same
+    result, it only decides how the work is split.
     """
     keys = _keys(key)
     hot_key_rows = resolve_hot_key_rows(df, hot_key_rows)
@@ -109,7 +113,7 @@ def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str |
     def add_lags(frame: DataFrame, w: Window) -> DataFrame:
         return frame.withColumns({out: F.lag(src, k).over(w) for src, k, out in lags})
 
-    hot = hot_keys(df, keys, time_col, hot_key_rows)
+    hot = hot if hot is not None else hot_keys(df, keys, time_col, hot_key_rows)
     if hot.limit(1).count() == 0:
         # No hot key: one window partitioned by the key is balanced.
         return add_lags(df, Window.partitionBy(*keys).orderBy(*ordered))
@@ -131,7 +135,7 @@ def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str |
 
 def with_count_before(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column],
                       flag: Column, out: str, *, time_col: str,
-                      hot_key_rows: int | None = None) -> DataFrame:
+                      hot_key_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = number of earlier rows of the same key where ``flag`` is true.
 
     A running count that stays balanced for hot keys: each segment counts
@@ -140,7 +144,7 @@ def with_count_before(df: DataFrame, key: str | Sequence[str], order: Sequence[s
     """
     keys = _keys(key)
     hot_key_rows = resolve_hot_key_rows(df, hot_key_rows)
-    hot = hot_keys(df, keys, time_col, hot_key_rows)
+    hot = hot if hot is not None else hot_keys(df, keys, time_col, hot_key_rows)
     if hot.limit(1).count() == 0:
         w = Window.partitionBy(*keys).orderBy(*_order_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
         f = F.coalesce(flag.cast("long"), F.lit(0))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cardwatch import labels as L
 from cardwatch.functions.columns import expired, expired_by_day, ntz_literal, parse_amount, within_seconds
 from cardwatch.operators.profile import card_profile, flag_listed
-from cardwatch.operators.sequence import with_previous
+from cardwatch.operators.sequence import hot_keys, with_previous
 from cardwatch.operators.terminals import latest_terminal_cities, locate, located_as_of, terminal_history
 from cardwatch.sources.tables import Inputs
 
@@ -65,13 +65,13 @@ def to_hits(flagged: DataFrame, profile: DataFrame, label: str, carry: Sequence[
 
 def changed_within(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column], value: str,
                    within_s: int, *, time_col: str = "trans_date",
-                   hot_key_rows: int | None = None) -> DataFrame:
+                   hot_key_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Rows whose ``value`` differs from the previous row's, less than ``within_s`` seconds later.
 
     Both values must be non-NULL; text is compared exactly.
     """
     seq = with_previous(df, key, order, [(value, 1, "_prev_value"), (time_col, 1, "_prev_time")],
-                        time_col=time_col, hot_key_rows=hot_key_rows)
+                        time_col=time_col, hot_key_rows=hot_key_rows, hot=hot)
     return (seq.where(F.col(value).isNotNull() & F.col("_prev_value").isNotNull()
                       & (F.col(value) != F.col("_prev_value"))
                       & within_seconds("_prev_time", time_col, within_s))
@@ -81,7 +81,7 @@ def changed_within(df: DataFrame, key: str | Sequence[str], order: Sequence[str
 def run_then(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column], step: Column, final: Column,
              n: int, within_s: int, *, time_col: str = "trans_date",
              extra: Sequence[tuple[str, int, str]] = (),
-             hot_key_rows: int | None = None) -> DataFrame:
+             hot_key_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Rows matching ``final`` directly after ``n`` rows matching ``step``, within a time bound.
 
     ``step`` and ``final`` are boolean columns over the row; the first of
@@ -90,7 +90,7 @@ def run_then(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Colu
     """
     x = df.withColumn("_step", F.coalesce(step, F.lit(False)))
     lags = [("_step", k, f"_step_{k}") for k in range(1, n + 1)] + [(time_col, n, "_first_time"), *extra]
-    seq = with_previous(x, key, order, lags, time_col=time_col, hot_key_rows=hot_key_rows)
+    seq = with_previous(x, key, order, lags, time_col=time_col, hot_key_rows=hot_key_rows, hot=hot)
     cond = F.coalesce(final, F.lit(False)) & within_seconds("_first_time", time_col, within_s)
     for k in range(1, n + 1):
         cond = cond & F.coalesce(F.col(f"_step_{k}"), F.lit(False))
@@ -139,7 +139,7 @@ def account_hits(transactions: DataFrame, profile: DataFrame, *, expiry_day_vali
 def city_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
               within_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
               hot_key_rows: int | None = None, carry: Sequence[str] = (),
-              key: str | Sequence[str] = "card_num") -> DataFrame:
+              key: str | Sequence[str] = "card_num", hot: DataFrame | None = None) -> DataFrame:
     """City change: another city than the card's previous located transaction, under an hour later.
 
     ``cities`` maps ``terminal_id`` to ``terminal_city``; transactions on
@@ -148,13 +148,13 @@ def city_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
     cols = ["trans_id", "card_num", "trans_date", "terminal", "file_date"]
     t = timed(transactions).select(*cols, *[c for c in carry if c not in cols])
     return located_city_hits(locate(t, cities), profile, within_s=within_s, hot_key_rows=hot_key_rows,
-                             carry=carry, key=key)
+                             carry=carry, key=key, hot=hot)
 
 
 def located_city_hits(located: DataFrame, profile: DataFrame, *,
                       within_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
                       hot_key_rows: int | None = None, carry: Sequence[str] = (),
-                      key: str | Sequence[str] = "card_num") -> DataFrame:
+                      key: str | Sequence[str] = "card_num", hot: DataFrame | None = None) -> DataFrame:
     """City change over transactions that already carry ``terminal_city``.
 
     ``key`` defaults to the card; a wider key (e.g. batch and card) keeps
@@ -163,7 +163,7 @@ def located_city_hits(located: DataFrame, profile: DataFrame, *,
     cols = ["trans_id", "card_num", "trans_date", "terminal_city", "file_date"]
     seq = timed(located).select(*cols, *[c for c in carry if c not in cols])
     order = [*SEQUENCE_ORDER, F.col("terminal_city").asc_nulls_first()]
-    hit = changed_within(seq, key, order, "terminal_city", within_s, hot_key_rows=hot_key_rows)
+    hit = changed_within(seq, key, order, "terminal_city", within_s, hot_key_rows=hot_key_rows, hot=hot)
     return to_hits(hit, profile, L.LABELS[L.CITY_CHANGE], carry)
 
 
@@ -172,7 +172,7 @@ def amount_guessing_hits(transactions: DataFrame, profile: DataFrame, *,
                          within_s: int = L.AMOUNT_GUESSING_WITHIN_SECONDS,
                          decreasing_amounts: bool = False,
                          hot_key_rows: int | None = None, carry: Sequence[str] = (),
-                         key: str | Sequence[str] = "card_num") -> DataFrame:
+                         key: str | Sequence[str] = "card_num", hot: DataFrame | None = None) -> DataFrame:
     """Amount guessing: ``SUCCESS`` right after ``rejects`` ``REJECT`` rows, within the bound.
 
     Results are compared exactly (case-sensitive). With
@@ -189,7 +189,7 @@ def amount_guessing_hits(transactions: DataFrame, profile: DataFrame, *,
     hit = run_then(t, key, SEQUENCE_ORDER,
                    step=F.col("oper_result") == F.lit(L.RESULT_REJECT),
                    final=F.col("oper_result") == F.lit(L.RESULT_SUCCESS),
-                   n=rejects, within_s=within_s, extra=extra, hot_key_rows=hot_key_rows)
+                   n=rejects, within_s=within_s, extra=extra, hot_key_rows=hot_key_rows, hot=hot)
     if decreasing_amounts:
         chain = [F.col(f"_amt_{k}") for k in range(rejects, 0, -1)] + [F.col("_amt")]
         cond = F.lit(True)
@@ -205,10 +205,12 @@ def all_hits(inputs: Inputs, *, profile: DataFrame | None = None,
     profile = profile if profile is not None else card_profile(inputs.holders, inputs.accounts, inputs.cards)
     cities = cities if cities is not None else latest_terminal_cities(inputs.terminals)
     tx = inputs.transactions
+    # One hot-card table serves both sequence rules (located rows are a subset of timed rows).
+    hot = hot_keys(timed(tx).select("card_num", "trans_date"), "card_num", "trans_date")
     return (passport_hits(tx, profile, inputs.blacklist, carry=carry)
             .unionByName(account_hits(tx, profile, carry=carry))
-            .unionByName(city_hits(tx, profile, cities, carry=carry))
-            .unionByName(amount_guessing_hits(tx, profile, carry=carry)))
+            .unionByName(city_hits(tx, profile, cities, carry=carry, hot=hot))
+            .unionByName(amount_guessing_hits(tx, profile, carry=carry, hot=hot)))
 
 
 def cross_batch_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
@@ -239,14 +241,16 @@ def cross_batch_hits(transactions: DataFrame, profile: DataFrame, cities: DataFr
                .drop("_start").withColumn("_own", F.lit(False)))
     members = own.unionByName(ctx)
     keys = ["batch_date", "card_num"]
+    # Hot (batch, card) keys judged on the batches' own rows, shared by both rules.
+    hot = hot_keys(own.select(*keys, "trans_date"), keys, "trans_date", hot_key_rows)
     city_seq = locate(members, cities)
     city = changed_within(city_seq, keys, [*SEQUENCE_ORDER, F.col("terminal_city").asc_nulls_first()],
-                          "terminal_city", L.CITY_CHANGE_WITHIN_SECONDS, hot_key_rows=hot_key_rows)
+                          "terminal_city", L.CITY_CHANGE_WITHIN_SECONDS, hot_key_rows=hot_key_rows, hot=hot)
     guess = run_then(members, keys, SEQUENCE_ORDER,
                      step=F.col("oper_result") == F.lit(L.RESULT_REJECT),
                      final=F.col("oper_result") == F.lit(L.RESULT_SUCCESS),
                      n=L.AMOUNT_GUESSING_REJECTS, within_s=L.AMOUNT_GUESSING_WITHIN_SECONDS,
-                     hot_key_rows=hot_key_rows)
+                     hot_key_rows=hot_key_rows, hot=hot)
     return (to_hits(city.where("_own"), profile, L.LABELS[L.CITY_CHANGE], ["batch_date"])
             .unionByName(to_hits(guess.where("_own"), profile, L.LABELS[L.AMOUNT_GUESSING], ["batch_date"])))
 
