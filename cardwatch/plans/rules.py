@@ -136,6 +136,26 @@ def account_hits(transactions: DataFrame, profile: DataFrame, *, expiry_day_vali
         F.lit(L.LABELS[L.EXPIRED_ACCOUNT]).alias("event_type"), *carry)
 
 
+def holder_hits(transactions: DataFrame, profile: DataFrame, blacklist: DataFrame, *,
+                carry: Sequence[str] = ()) -> DataFrame:
+    """Bad passport and expired account in one pass: one join of the fact with the profile.
+
+    Each joined row emits one hit per rule it breaks (zero, one or two
+    rows), exactly the union of :func:`passport_hits` and :func:`account_hits`.
+    """
+    t = timed(transactions).select("trans_id", "card_num", "trans_date", *carry)
+    p = flag_listed(profile.select("card_num", "passport_num", "passport_valid_to", "valid_to", "fio", "phone"),
+                    blacklist, out="_listed")
+    bad_passport = F.col("_listed") | F.coalesce(expired("passport_valid_to", "trans_date"), F.lit(False))
+    expired_account = F.coalesce(expired("valid_to", "trans_date"), F.lit(False))
+    kinds = F.filter(F.array(F.when(bad_passport, F.lit(L.LABELS[L.BAD_PASSPORT])),
+                             F.when(expired_account, F.lit(L.LABELS[L.EXPIRED_ACCOUNT]))),
+                     lambda k: k.isNotNull())
+    return t.join(p, "card_num", "inner").select(
+        "trans_id", "card_num", F.col("trans_date").alias("event_dt"), F.col("passport_num").alias("passport"),
+        "fio", "phone", F.explode(kinds).alias("event_type"), *carry)
+
+
 def city_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
               within_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
               hot_key_rows: int | None = None, carry: Sequence[str] = (),
@@ -207,8 +227,7 @@ def all_hits(inputs: Inputs, *, profile: DataFrame | None = None,
     tx = inputs.transactions
     # One hot-card table serves both sequence rules (located rows are a subset of timed rows).
     hot = hot_keys(timed(tx).select("card_num", "trans_date"), "card_num", "trans_date")
-    return (passport_hits(tx, profile, inputs.blacklist, carry=carry)
-            .unionByName(account_hits(tx, profile, carry=carry))
+    return (holder_hits(tx, profile, inputs.blacklist, carry=carry)
             .unionByName(city_hits(tx, profile, cities, carry=carry, hot=hot))
             .unionByName(amount_guessing_hits(tx, profile, carry=carry, hot=hot)))
 
