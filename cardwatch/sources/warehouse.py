@@ -59,7 +59,8 @@ class Warehouse:
     def _commits_path(self, name: str) -> str:
         return self.path(f"_commits/{name}")
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
+        """Whether a path exists on the warehouse file system."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -96,7 +97,7 @@ class Warehouse:
     def current_runs(self, name: str) -> DataFrame:
         """Latest committed run per partition: ``part, run_id``."""
         path = self._commits_path(name)
-        if not self._exists(path):
+        if not self.exists(path):
             return self.spark.createDataFrame([], "part string, run_id string")
         c = self._read_small(COMMIT_SCHEMA, path)
         w = Window.partitionBy("part").orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
@@ -110,7 +111,7 @@ class Warehouse:
         full = T.StructType(list(schema.fields)
                             + [T.StructField(part_col, part_type),
                                T.StructField("run_id", T.StringType())])
-        if not self._exists(path):
+        if not self.exists(path):
             return self.spark.createDataFrame([], full)
         data = self.spark.read.schema(full).parquet(path)
         keep = runs.select(F.col("part").cast(part_type).alias(part_col), "run_id")
@@ -127,7 +128,7 @@ class Warehouse:
         return self.path("batch_ledger")
 
     def ledger(self) -> DataFrame:
-        if not self._exists(self.ledger_path):
+        if not self.exists(self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self._read_small(LEDGER_SCHEMA, self.ledger_path)
 
@@ -152,7 +153,7 @@ class Warehouse:
 
         schema = T.StructType(FRAUD_REPORT.fields + [T.StructField("batch_date", T.DateType()),
                                                      T.StructField("run_id", T.StringType())])
-        if not self._exists(self.report_path):
+        if not self.exists(self.report_path):
             return self.spark.createDataFrame([], schema).drop("run_id")
         w = Window.partitionBy("batch_date").orderBy(F.col("finished_at").desc(), F.col("run_id").desc())
         latest = (self.ledger().withColumn("_r", F.row_number().over(w)).where("_r = 1")
