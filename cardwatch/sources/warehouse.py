@@ -159,4 +159,5 @@ class Warehouse:
         latest = (self.ledger().withColumn("_r", F.row_number().over(w)).where("_r = 1")
                   .select("batch_date", "run_id"))
         data = self.spark.read.schema(schema).parquet(self.report_path)
-        return data.join(F.broadcast(latest), ["batch_date", "run_id"], "left_semi").drop("run_id")
+        kept = data.join(F.broadcast(latest), ["batch_date", "run_id"], "left_semi")
+        return kept.select(*[f.name for f in FRAUD_REPORT.fields], "batch_date")
