@@ -166,3 +166,15 @@ def test_no_complete_batch_raises_naming_missing_files(spark):
         inbox.require_complete(inbox.batch_manifest(listing))
     with pytest.raises(FileNotFoundError, match="empty"):
         inbox.require_complete(inbox.batch_manifest(_listing(spark, [])))
+
+
+def test_missing_or_empty_workbooks_are_reported(spark):
+    folder = _fresh()
+    rows = ['<row r="1"><c r="A1" t="inlineStr"><is><t>passport</t></is></c>'
+            '<c r="B1" t="inlineStr"><is><t>date</t></is></c></row>']
+    with open(os.path.join(folder, "passport_blacklist_04032021.xlsx"), "wb") as fh:
+        fh.write(_workbook(rows, []))  # header only: an empty workbook
+    days = spark.createDataFrame([(dt.date(2021, 3, 4),), (dt.date(2021, 3, 5),)], "batch_date date")
+    got, missing = workbooks.scan_workbooks(spark, folder, "passport_blacklist", days)
+    assert got.count() == 0
+    assert missing == [dt.date(2021, 3, 4), dt.date(2021, 3, 5)]
