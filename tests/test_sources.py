@@ -178,3 +178,30 @@ def test_missing_or_empty_workbooks_are_reported(spark):
     got, missing = workbooks.scan_workbooks(spark, folder, "passport_blacklist", days)
     assert got.count() == 0
     assert missing == [dt.date(2021, 3, 4), dt.date(2021, 3, 5)]
+
+
+def test_folder_listing_feeds_the_manifest(spark):
+    from cardwatch.sources.inbox import list_folder
+
+    folder = _fresh()
+    for name in ["transactions_01032021.txt", "passport_blacklist_01032021.xlsx", "terminals_01032021.xlsx",
+                 "transactions_02032021.txt", "notes.txt"]:
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("x")
+    m = inbox.batch_manifest(list_folder(spark, folder)).collect()
+    assert sorted((r.batch_date, r.complete) for r in m) == [(dt.date(2021, 3, 1), True), (dt.date(2021, 3, 2), False)]
+
+
+def test_jdbc_slices_cover_every_key_once():
+    from cardwatch.sources.jdbc import digit_predicates
+
+    preds = digit_predicates("client_id")
+    assert len(preds) == 11
+    assert preds[0] == "SUBSTR(client_id, LENGTH(client_id), 1) = '0'"
+    assert "IS NULL" in preds[-1] and "NOT IN" in preds[-1]
+
+
+def test_spool_counts_rows_read_and_lines_written(spark):
+    df = spark.createDataFrame(HOLDERS, CARD_HOLDERS)
+    read, written = extracts.spool_counts(df, os.path.join(_fresh(), "spool"))
+    assert read == written == len(HOLDERS)
