@@ -146,6 +146,12 @@ def holder_hits(transactions: DataFrame, profile: DataFrame, blacklist: DataFram
     t = timed(transactions).select("trans_id", "card_num", "trans_date", *carry)
     p = flag_listed(profile.select("card_num", "passport_num", "passport_valid_to", "valid_to", "fio", "phone"),
                     blacklist, out="_listed")
+    # Only cards that are listed or whose passport or account lapsed before the
+    # latest transaction can hit; the rest of the profile never meets the fact.
+    # The latest time is a scalar subquery, run once.
+    latest = t.agg(F.max("trans_date")).scalar()
+    p = p.where(F.col("_listed") | (F.col("passport_valid_to").cast("timestamp_ntz") < latest)
+                | (F.col("valid_to").cast("timestamp_ntz") < latest))
     bad_passport = F.col("_listed") | F.coalesce(expired("passport_valid_to", "trans_date"), F.lit(False))
     expired_account = F.coalesce(expired("valid_to", "trans_date"), F.lit(False))
     kinds = F.filter(F.array(F.when(bad_passport, F.lit(L.LABELS[L.BAD_PASSPORT])),
