@@ -118,6 +118,10 @@ def passport_hits(transactions: DataFrame, profile: DataFrame, blacklist: DataFr
         p = flag_listed(p, blacklist, out="_listed")
         listed = F.col("_listed")
     exp = (expired_by_day if expiry_day_valid else expired)("passport_valid_to", "trans_date")
+    # Cards that are never listed and whose passport outlives the latest transaction cannot hit.
+    latest = t.agg(F.max("trans_date")).scalar()
+    ever_listed = F.col("_listed_on").isNotNull() if listed_as_of else F.col("_listed")
+    p = p.where(ever_listed | (F.col("passport_valid_to").cast("timestamp_ntz") < latest))
     hit = t.join(p, "card_num", "inner").where(F.coalesce(listed, F.lit(False)) | F.coalesce(exp, F.lit(False)))
     return hit.select("trans_id", "card_num", F.col("trans_date").alias("event_dt"),
                       F.col("passport_num").alias("passport"), "fio", "phone",
@@ -129,6 +133,8 @@ def account_hits(transactions: DataFrame, profile: DataFrame, *, expiry_day_vali
     """Expired account: the transaction is later than the account's ``valid_to``."""
     t = timed(transactions).select("trans_id", "card_num", "trans_date", *carry)
     p = profile.select("card_num", "passport_num", "valid_to", "fio", "phone")
+    # Only accounts ending before the latest transaction can hit.
+    p = p.where(F.col("valid_to").cast("timestamp_ntz") < t.agg(F.max("trans_date")).scalar())
     exp = (expired_by_day if expiry_day_valid else expired)("valid_to", "trans_date")
     return t.join(p, "card_num", "inner").where(exp).select(
         "trans_id", "card_num", F.col("trans_date").alias("event_dt"),
