@@ -17,7 +17,9 @@ ATTRS = ["terminal_type", "terminal_city", "terminal_address"]
 
 def latest_terminal_cities(terminals: DataFrame) -> DataFrame:
     """Distinct ``(terminal_id, terminal_city)`` from the latest snapshot listing each terminal."""
-    t = terminals.select("terminal_id", "terminal_city", "file_date")
+    # distinct first (merged per task): a window then holds at most
+    # snapshots x cities of one terminal, however often rows repeat
+    t = terminals.select("terminal_id", "terminal_city", "file_date").distinct()
     w = Window.partitionBy("terminal_id")
     return (t.withColumn("_last", F.max("file_date").over(w))
              .where(F.col("file_date") == F.col("_last"))
@@ -69,11 +71,7 @@ def terminal_history(terminals: DataFrame) -> DataFrame:
     last snapshot.
     """
     dates = snapshot_dates(terminals)
-    pick = Window.partitionBy("terminal_id", "file_date").orderBy(
-        *[F.col(a).asc_nulls_first() for a in ATTRS])
-    one = (terminals.select("terminal_id", *ATTRS, "file_date")
-                    .withColumn("_r", F.row_number().over(pick))
-                    .where(F.col("_r") == 1).drop("_r"))
+    one = _smallest_attrs(terminals, ["terminal_id", "file_date"])
     one = one.join(F.broadcast(dates.select("file_date", "snap_idx")), "file_date")
     w = Window.partitionBy("terminal_id").orderBy("snap_idx")
     same = F.lit(True)
@@ -91,11 +89,17 @@ def terminal_history(terminals: DataFrame) -> DataFrame:
                     .select("terminal_id", "valid_from", "valid_to", *ATTRS))
 
 
+def _smallest_attrs(df: DataFrame, keys: list[str]) -> DataFrame:
+    # min over a struct compares field by field with NULL first; as an
+    # aggregate it merges partially per task, so a key repeated many times
+    # is never gathered in one place.
+    m = F.min(F.struct(*[F.col(a) for a in ATTRS])).alias("_m")
+    return df.groupBy(*keys).agg(m).select(*keys, *[F.col(f"_m.{a}").alias(a) for a in ATTRS])
+
+
 def one_row_per_terminal(snapshot: DataFrame) -> DataFrame:
     """A snapshot with one row per terminal: the smallest (type, city, address), NULL first."""
-    pick = Window.partitionBy("terminal_id").orderBy(*[F.col(a).asc_nulls_first() for a in ATTRS])
-    return (snapshot.select("terminal_id", *ATTRS).withColumn("_r", F.row_number().over(pick))
-            .where(F.col("_r") == 1).drop("_r"))
+    return _smallest_attrs(snapshot, ["terminal_id"])
 
 
 def advance_history(history: DataFrame, snapshot: DataFrame, snap_date) -> DataFrame:

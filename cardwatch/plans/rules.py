@@ -321,7 +321,7 @@ def night_ecom_burst_hits(transactions: DataFrame, cities_or_types: DataFrame, *
 def latest_terminal_types(terminals: DataFrame) -> DataFrame:
     """``terminal_id, terminal_type`` from the latest snapshot listing each terminal (smallest type on a tie)."""
     w = Window.partitionBy("terminal_id")
-    return (terminals.select("terminal_id", "terminal_type", "file_date")
+    return (terminals.select("terminal_id", "terminal_type", "file_date").distinct()
             .withColumn("_last", F.max("file_date").over(w))
             .where(F.col("file_date") == F.col("_last"))
             .groupBy("terminal_id").agg(F.min("terminal_type").alias("terminal_type")))
