@@ -14,12 +14,13 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     BIGINT ids; edges without one end and loops are ignored, repeated edges do
     no harm, and an empty table gives no rows.
 
-    Each round points every node to its neighbour of lowest priority, drawn
-    anew from a hash, and merges the two. Long chains shrink like any other
-    graph, so the rounds grow with the logarithm of the number of nodes. Each
-    round is checkpointed. The node that a round points to is found with a
-    partial aggregate, and joins split busy nodes, so a node with very many
-    edges needs no task of its own.
+    Each round points every node to the node of lowest priority within two
+    edges, the priorities being drawn anew from a hash, and merges the two. A
+    star is done after one round and a long chain keeps about a third of its
+    nodes, so the rounds grow with the logarithm of the number of nodes. Each
+    round is checkpointed. Lowest priorities are found with partial
+    aggregates, and joins split busy nodes, so a node with very many edges
+    needs no task of its own.
     """
     shared_dir(edges.sparkSession)
     both = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).filter("u <> v")
@@ -29,8 +30,10 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
         def rank(c: str, salt: int = len(steps)):
             return F.struct(F.xxhash64(F.lit(salt), F.col(c)).alias("h"), F.col(c).alias("id"))
 
-        step = (graph.groupBy("u").agg(F.min(rank("v")).alias("m"))
-                .select(F.col("u").alias("node"), F.least("m", rank("u"))["id"].alias("to")).checkpoint())
+        near = (graph.groupBy("u").agg(F.min(rank("v")).alias("m"))
+                .select(F.col("u").alias("node"), F.least("m", rank("u")).alias("m")))
+        step = (graph.join(near, F.col("v") == F.col("node")).groupBy("u").agg(F.min("m").alias("m"))
+                .select(F.col("u").alias("node"), F.col("m")["id"].alias("to")).checkpoint())
         steps.append(step)
         graph = (graph.join(step, F.col("u") == F.col("node")).select(F.col("to").alias("u"), "v")
                  .join(step, F.col("v") == F.col("node")).select("u", F.col("to").alias("v"))
