@@ -1,12 +1,8 @@
 """Holders linked through a shared passport number or phone, transitively.
 
-Connected components by min-label propagation over the bipartite graph of
-holders and identity values (``passport:<num>``, ``phone:<num>``): each
-value takes the smallest label of its holders, each holder the smallest
-label of its values, until no label changes. Every step is a join and a
-``min`` aggregation (partial per task), so a value shared by a huge number
-of holders is never gathered in one place. Labels are checkpointed to the
-shared checkpoint folder every round to keep the lineage short.
+Holders and identity values (``passport:<num>``, ``phone:<num>``) are the nodes
+of a graph, whose connected components are found in a number of rounds that
+grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -14,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.session import shared_dir
+from cardwatch.operators.components import connected_components
 
 
 def identity_edges(holders: DataFrame) -> DataFrame:
@@ -28,23 +24,11 @@ def identity_edges(holders: DataFrame) -> DataFrame:
 
 def connected_labels(edges: DataFrame) -> DataFrame:
     """``(client_id, label)`` where label is the smallest client_id of the component."""
-    spark = edges.sparkSession
-    shared_dir(spark)  # lineage cuts go to the shared checkpoint folder
-    edges = edges.checkpoint()
-    labels = edges.select("client_id").distinct().withColumn("label", F.col("client_id")).checkpoint()
-    while True:
-        by_value = (edges.join(labels, "client_id")
-                    .groupBy("value").agg(F.min("label").alias("vlabel")))
-        proposed = (edges.join(by_value, "value")
-                    .groupBy("client_id").agg(F.min("vlabel").alias("new_label")))
-        nxt = (labels.join(proposed, "client_id", "left")
-               .select("client_id", F.least("label", F.coalesce("new_label", "label")).alias("label"),
-                       (F.col("new_label") < F.col("label")).alias("_changed")))
-        nxt = nxt.checkpoint()
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels
+    nodes = edges.select("client_id", F.xxhash64(F.lit("holder"), "client_id").alias("a"), F.xxhash64("value").alias("b"))
+    found = connected_components(nodes)
+    holders = nodes.select("client_id", "a").distinct().join(found, F.col("a") == F.col("node"))
+    labels = holders.groupBy("component").agg(F.min("client_id").alias("label"))
+    return holders.join(labels, "component").select("client_id", "label")
 
 
 def shared_identity_groups(holders: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ time segments instead:
    ``hot_key_rows`` rows are *hot*. There are at most ``rows / hot_key_rows``
    of them, so the table of hot keys has a proven size bound and is
    broadcast. When there is none, a plain window by key is used.
-2. Rows of a hot key get a segment number: their time bucket, with the
-   bucket width chosen so a segment holds about ``hot_key_rows`` rows. Cold
-   keys form a single segment 0.
+2. Rows of a hot key get a segment number. Segments are cut by the number of
+   rows, not by equal spans of time, so each holds about ``hot_key_rows`` rows
+   even if one date lies far off. Cold keys form a single segment 0.
 3. The window runs over ``(key, segment)``: each task holds one cold card or
    one slice of a hot card.
 4. Only the first ``depth`` rows of each hot segment can see a wrong
@@ -32,8 +32,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.columns import seconds_between
-
 # A key with more rows than this is split into time segments of about this
 # many rows. At most total_rows / HOT_KEY_ROWS keys can be hot. A session
 # can set its own value with the setting below.
@@ -47,7 +45,7 @@ def resolve_hot_key_rows(df: DataFrame, hot_key_rows: int | None) -> int:
         return int(hot_key_rows)
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
-_HELPERS = ["_seg", "_rn", "_hot", "_t0", "_w"]
+_HELPERS = ["_seg", "_rn", "_hot", "_cuts"]
 _FIRST_SEGMENT = -(2 ** 62)
 
 
@@ -61,36 +59,49 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
 
 def hot_keys(df: DataFrame, key: str | Sequence[str], time_col: str,
              hot_key_rows: int | None = None) -> DataFrame:
-    """Keys with more than ``hot_key_rows`` rows, their first time and segment width (seconds).
+    """Keys with more than ``hot_key_rows`` rows and the times that cut them into segments.
 
-    At most ``total_rows / hot_key_rows`` rows; the result is cached because
-    both the plan choice and the broadcast join use it.
+    The rows of a hot key are counted per time, and a new segment begins each
+    time that another ``hot_key_rows`` rows are complete, however the times
+    are spread. At most ``total_rows / hot_key_rows`` keys; the result is cached
+    because both the plan choice and the broadcast join use it.
     """
     keys = _keys(key)
     hot_key_rows = resolve_hot_key_rows(df, hot_key_rows)
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.min(time_col).alias("_t0"),
-                  F.max(time_col).alias("_t1"))
-             .where(F.col("_n") > F.lit(hot_key_rows)))
-    span = F.coalesce(seconds_between("_t0", "_t1"), F.lit(0)) + F.lit(1)
-    width = F.greatest(F.lit(1), F.ceil(span * F.lit(hot_key_rows) / F.col("_n"))).cast("long")
-    return stats.select(*keys, "_t0", width.alias("_w")).persist()
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(hot_key_rows)).select(*keys).persist())
+    if hot.isEmpty():
+        return hot.withColumn("_cuts", F.array(F.lit(None).cast(df.schema[time_col].dataType)))
+    times = (df.join(F.broadcast(hot), on=keys).where(F.col(time_col).isNotNull())
+             .groupBy(*keys, F.col(time_col).alias("_t")).agg(F.count(F.lit(1)).alias("_n")))
+    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_t")) - F.col("_n")
+    cuts = (times.withColumn("_s", F.floor(before / F.lit(hot_key_rows)))
+            .groupBy(*keys, "_s").agg(F.min("_t").alias("_t"))
+            .groupBy(*keys).agg(F.sort_array(F.collect_list("_t")).alias("_cuts")))
+    # A hot key without any time still forms a segment of its own.
+    none = F.array().cast(cuts.schema["_cuts"].dataType)
+    return hot.join(cuts, on=keys, how="left").withColumn("_cuts", F.coalesce("_cuts", none)).persist()
 
 
 def segment(df: DataFrame, key: str | Sequence[str], time_col: str,
             hot_key_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
-    """Add ``_seg`` (0 for cold keys, a time bucket >= 1 for hot keys) and ``_hot``."""
+    """Add ``_seg`` (0 for cold keys, the number of cuts passed for hot keys) and ``_hot``."""
     keys = _keys(key)
     hot_key_rows = resolve_hot_key_rows(df, hot_key_rows)
     hot = hot if hot is not None else hot_keys(df, keys, time_col, hot_key_rows)
     # At most total_rows / hot_key_rows rows: safe to broadcast at any scale.
     x = df.join(F.broadcast(hot), on=keys, how="left")
-    # Rows before the first time get buckets <= 0; rows without a time sort first.
-    bucket = F.floor(seconds_between("_t0", time_col) / F.col("_w")) + F.lit(1)
-    return (x.withColumn("_hot", F.col("_w").isNotNull())
-             .withColumn("_seg", F.when(F.col("_hot"), F.coalesce(bucket, F.lit(_FIRST_SEGMENT)))
-                         .otherwise(F.lit(0)).cast("long")))
+
+    def further(passed: Column, step: Column) -> Column:
+        there = (passed + step <= F.size("_cuts")) & (F.get("_cuts", passed + step - 1) <= F.col(time_col))
+        return F.when(there, passed + step).otherwise(passed)
+
+    # Binary search for the number of cuts at or before the row's time.
+    steps = F.array(*[F.lit(1 << k) for k in range(20, -1, -1)])
+    passed = F.aggregate(steps, F.lit(0), further)
+    return (x.withColumn("_hot", F.col("_cuts").isNotNull())
+             .withColumn("_seg", F.when(~F.col("_hot"), F.lit(0))
+                         .when(F.col(time_col).isNull(), F.lit(_FIRST_SEGMENT)).otherwise(passed).cast("long")))
 
 
 def with_previous(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column],

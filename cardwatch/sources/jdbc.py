@@ -16,10 +16,11 @@ BANK_TABLES = ("card_holders", "accounts", "cards")
 
 
 def digit_predicates(column: str, digits: int = 10) -> list[str]:
-    """Slices of a text key by its last character, one per decimal digit plus the rest."""
-    preds = [f"SUBSTR({column}, LENGTH({column}), 1) = '{d}'" for d in range(digits)]
+    """Slices of a text key by its last character before any padding, one per digit plus the rest."""
+    last = f"SUBSTR(TRIM({column}), LENGTH(TRIM({column})), 1)"
+    preds = [f"{last} = '{d}'" for d in range(digits)]
     in_list = ", ".join(f"'{d}'" for d in range(digits))
-    preds.append(f"({column} IS NULL OR SUBSTR({column}, LENGTH({column}), 1) NOT IN ({in_list}))")
+    preds.append(f"({column} IS NULL OR {last} IS NULL OR {last} NOT IN ({in_list}))")
     return preds
 
 

@@ -7,7 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from cardwatch.operators.sequence import with_count_before, with_previous
+from cardwatch.operators.components import connected_components
+from cardwatch.operators.sequence import segment, with_count_before, with_previous
 
 BASE = dt.datetime(2023, 6, 1)
 
@@ -83,3 +84,19 @@ def test_hot_split_leaves_no_single_key_window(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "_seg" in plan
     assert "CartesianProduct" not in plan and "PythonUDF" not in plan
+
+
+def test_segments_follow_row_counts_despite_one_old_date(spark):
+    rows = spark.range(20_000).selectExpr(
+        "'K' AS card", "timestamp_ntz'2023-06-01 00:00:00' + make_dt_interval(0, 0, 0, id % 3600) AS t")
+    old = spark.sql("SELECT 'K' AS card, timestamp_ntz'1970-01-01 00:00:00' AS t")
+    parts = segment(rows.union(old), "card", "t", 1000).groupBy("_seg").count().collect()
+    assert len(parts) >= 18
+    assert max(r["count"] for r in parts) <= 1100
+
+
+def test_components_join_chains_and_stars(spark):
+    chain, star = [(i, i + 1) for i in range(60)], [(1000, k) for k in range(1001, 1040)]
+    edges = spark.createDataFrame([*chain, *star, (5, 5), (None, 7)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(edges).collect()}
+    assert found == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(1000, 1040), 1000)}
