@@ -168,7 +168,7 @@ def word_table(texts: DataFrame, tokenizer: str, text: str = "text", table_words
             yield pa.record_batch({"hash": batch.column("hash"), "ids": pa.array(found, type=pa.binary())})
 
     counted = (texts.select(text).mapInArrow(count, "hash long, word string, n long")
-               .groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n")))
+               .groupBy("hash", "word").agg(F.sum("n").alias("n")))
     return (counted.filter("n > 1").orderBy(F.desc("n"), "hash").limit(table_words)
             .repartition(16).mapInArrow(ids, "hash long, ids binary"))
 

@@ -35,14 +35,14 @@ TOLERANCE = 1e-3
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    """Document key, words and the shares of symbols and capitals."""
+    """Document key, words and the share of symbols."""
     text = F.coalesce("text", F.lit(""))
     size = F.greatest(F.length(text), F.lit(1))
+    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
     return docs.select(
         F.xxhash64("doc_id", "text").alias("row"), "doc_id",
-        F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words"),
-        (F.length(F.regexp_replace(text, r"[^#*$%&|<>!]+", "")) / size).alias("symbols"),
-        (F.length(F.regexp_replace(text, r"[^A-Z]+", "")) / size).alias("capitals"))
+        F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+")).alias("words"),
+        (F.length(F.regexp_replace(text, r"[^#*$%&|<>!]+", "")) / size).alias("symbols"))
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
@@ -58,7 +58,7 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, labelled
                             F.array(*[F.lit(1.0 / domains)] * domains).alias("posterior"))
     model = Pipeline(stages=[
         HashingTF(inputCol="words", outputCol="hashed", numFeatures=FEATURES, binary=True),
-        VectorAssembler(inputCols=["hashed", "symbols", "capitals"], outputCol="features"),
+        VectorAssembler(inputCols=["hashed", "symbols"], outputCol="features"),
         LogisticRegression(labelCol="domain", probabilityCol="p", family="multinomial", regParam=0.003, maxIter=40),
     ]).fit(known)
     p = vector_to_array("p")

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.llm.hashing import gather, mix, prefix_sums, range_hashes, text_chunks
-from cardwatch.session import shared_dir, ship_package
+from cardwatch.session import run_dir, ship_package
 
 LENGTH = 200
 PIECE = 32
@@ -202,7 +202,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = docs.mapInArrow(lambda b: _runs(known.value, b, True), light + ", bytes binary")
     kinds = (runs.groupBy("name", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "windows", "bytes")).alias("r"))
              .select("name", "content", "n", "r.*"))
-    folder = f"{shared_dir(docs.sparkSession)}/{docs.sparkSession.sparkContext.applicationId}-{id(runs)}-runs"
+    folder = run_dir(docs.sparkSession, "repeated-runs")
     kinds.write.option("compression", "zstd").parquet(folder)
     kinds = docs.sparkSession.read.parquet(folder)
     sizes = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("kinds"), F.max("windows").alias("longest"))
