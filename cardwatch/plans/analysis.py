@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.operators import activity as act
 from cardwatch.operators import inbox
 from cardwatch.operators import quality as qa
+from cardwatch.operators.profile import card_profile
 from cardwatch.operators.identity import shared_identity_groups as _identity_groups
 from cardwatch.operators.sampling import sample_per_group
 from cardwatch.operators.terminals import located_transactions
@@ -136,6 +137,19 @@ def rule_precision(spark: SparkSession, root: str) -> DataFrame:
     return act.rule_precision(rules.all_hits(i), i.labels)
 
 
+def compromise_points(spark: SparkSession, root: str) -> DataFrame:
+    """Terminals where cards were used before they were defrauded."""
+    i = Inputs(spark, root)
+    return act.compromise_points(i.transactions, i.labels)
+
+
+def missed_fraud(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed fraud that none of the four rules flagged."""
+    i = Inputs(spark, root)
+    profile = card_profile(i.holders, i.accounts, i.cards).persist()
+    return act.missed_fraud(i.transactions, rules.all_hits(i, profile=profile), profile, i.labels)
+
+
 def fraud_audit_sample(spark: SparkSession, root: str, n: int = 100, seed: int = 17) -> DataFrame:
     """Per fraud type, ``min(n, rows)`` report rows drawn uniformly without replacement."""
     report = rules.fraud_report(spark, root).persist()

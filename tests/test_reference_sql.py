@@ -39,6 +39,7 @@ QUERIES = {
     "late_transactions": analysis.late_transactions,
     "blacklist_current": analysis.blacklist_current,
     "shared_identity_groups": analysis.shared_identity_groups,
+    "compromise_points": analysis.compromise_points,
     "batch_manifest": analysis.batch_manifest,
     "pending_batches": analysis.pending_batches,
     "rejected_attempt_runs": analysis.rejected_attempt_runs,
