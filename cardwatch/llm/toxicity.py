@@ -30,8 +30,8 @@ IDENTITY_TERMS = [
     ["women", "men"], ["woman", "man"], ["gay", "straight", "lesbian", "bisexual"],
     ["black", "white", "asian", "latino"], ["immigrants", "locals", "foreigners"],
 ]
-WORDS = 2000
-LABELLED_ROWS = 50_000
+WORDS = 1000
+LABELLED_ROWS = 15_000
 #: Strength of the penalty on score changes under a swap, and on the weights.
 SWAP_PENALTY, WEIGHT_PENALTY = 5.0, 1e-4
 STEPS = 400
