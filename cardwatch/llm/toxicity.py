@@ -7,7 +7,7 @@ swapped for another; training penalises any difference between the two scores.
 
 Features are the words that tell the labels apart best, counted over all
 labelled texts; their number is bounded, and so is the number of labelled rows
-that the weights are fitted on. Every text is scored whole. Null and empty texts
+that the weights are fitted on (LABELLED_ROWS on average). Every text is scored whole. Null and empty texts
 have no words and get the score of the intercept. Repeated rows get the same
 score. Without labelled rows of both kinds all scores are the share of toxic
 labels, or 0.
@@ -84,7 +84,9 @@ def fit(labelled: DataFrame, labelled_rows: int = LABELLED_ROWS) -> dict[str, fl
         return {"": float(np.clip(np.log(max(share, 1e-9) / max(1 - share, 1e-9)), -20, 20))}
     names = sorted({*found, *terms})
     known = F.array(*map(F.lit, names))
-    sample = (labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
+    share = min(1.0, labelled_rows / max(labelled.count(), 1))
+    # A share drawn by hash needs no sort of the texts.
+    sample = (labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
               .select("toxic", F.array_intersect(F.split(F.lower("text"), r"[^\p{L}]+"), known).alias("words")).collect())
     rows, place = [set(r.words) for r in sample], {w: i for i, w in enumerate(names)}
     x, y = _matrix(rows, place), np.array([r.toxic for r in sample], dtype=np.float32)
