@@ -244,36 +244,39 @@ def all_hits(inputs: Inputs, *, profile: DataFrame | None = None,
             .unionByName(amount_guessing_hits(tx, profile, carry=carry, hot=hot)))
 
 
+def batch_context(t: DataFrame, context_s: int) -> DataFrame:
+    """Rows of earlier files that a later batch needs: ``t`` with the needing ``batch_date``.
+
+    Time is cut into steps of ``context_s`` seconds. A batch needs a card's
+    rows of the steps in which it has rows of that card, and of the step before
+    each. Only steps needed by several files can give context, so the list of
+    files per (card, step) stays small and its join with the rows is an equality.
+    """
+    step = F.floor(F.unix_timestamp(F.col("trans_date").cast("timestamp")) / context_s)
+    need = (t.select("card_num", "file_date", F.explode(F.array(step, step - 1)).alias("_step"))
+            .groupBy("card_num", "_step").agg(F.collect_set("file_date").alias("_files"))
+            .where(F.size("_files") > 1))
+    return (t.withColumn("_step", step).join(need, ["card_num", "_step"])
+            .withColumn("batch_date", F.explode(F.filter("_files", lambda d: d > F.col("file_date"))))
+            .drop("_step", "_files"))
+
+
 def cross_batch_hits(transactions: DataFrame, profile: DataFrame, cities: DataFrame, *,
                      context_s: int = L.CITY_CHANGE_WITHIN_SECONDS,
                      hot_key_rows: int | None = None) -> DataFrame:
     """The two sequence rules per daily batch, each batch seeing the last hour of earlier files.
 
-    Batch ``d`` is evaluated on its own rows plus, as context, rows of
-    earlier files at or after one hour before its earliest transaction;
-    only its own rows are reported, with ``batch_date = d``. An hour of
-    context covers both rules' time bounds, so patterns spanning midnight
-    are found exactly once. The batch start times are one row per file, a
-    tiny broadcast side of the range join that picks the context rows.
+    Only a batch's own rows are reported, with ``batch_date``. Both rules look
+    back less than ``context_s`` seconds from a row, so of the earlier files a
+    batch takes only rows of its own cards shortly before its own rows. A very
+    late row pulls in its card's last hour, not the whole history since.
     """
     t = timed(transactions).select("trans_id", "card_num", "trans_date", "terminal", "oper_result", "file_date")
-    back = F.make_dt_interval(secs=F.lit(context_s))
-    # One row per batch (a day): tiny, so the global window and broadcasts below are cheap.
-    starts = t.groupBy("file_date").agg(F.min("trans_date").alias("_start")).persist()
-    later = Window.orderBy(F.col("file_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    need = starts.select("file_date", F.min("_start").over(later).alias("_need_from"))
-    # Only rows some later batch can use as context reach the range join.
-    cand = (t.join(F.broadcast(need), "file_date")
-             .where(F.col("trans_date") >= F.col("_need_from") - back).drop("_need_from"))
-    b = starts.select(F.col("file_date").alias("batch_date"), "_start")
     own = t.withColumn("batch_date", F.col("file_date")).withColumn("_own", F.lit(True))
-    ctx = (cand.join(F.broadcast(b), (F.col("file_date") < F.col("batch_date"))
-                     & (F.col("trans_date") >= F.col("_start") - back))
-               .drop("_start").withColumn("_own", F.lit(False)))
-    members = own.unionByName(ctx)
+    members = own.unionByName(batch_context(t, context_s).withColumn("_own", F.lit(False)))
     keys = ["batch_date", "card_num"]
-    # Hot (batch, card) keys judged on the batches' own rows, shared by both rules.
-    hot = hot_keys(own.select(*keys, "trans_date"), keys, "trans_date", hot_key_rows)
+    # Busy (batch, card) keys are judged on own and context rows; both rules share them.
+    hot = hot_keys(members.select(*keys, "trans_date"), keys, "trans_date", hot_key_rows)
     city_seq = locate(members, cities)
     city = changed_within(city_seq, keys, [*SEQUENCE_ORDER, F.col("terminal_city").asc_nulls_first()],
                           "terminal_city", L.CITY_CHANGE_WITHIN_SECONDS, hot_key_rows=hot_key_rows, hot=hot)
