@@ -79,26 +79,28 @@ def _rate(steps: list[list[float]], least: Column) -> Column:
 def fit_rates(posteriors: DataFrame, targets: list[float], least: list[float]) -> DataFrame:
     """``posteriors`` with ``rate``.
 
-    A step moves each rate by the posterior-weighted gradient; the small matrix
-    of products of posteriors scales it, so that the first step is exact unless
-    a rate is cut off. Only sums over all documents reach the driver: one per
-    domain and round.
+    A step moves each rate by the posterior-weighted gradient and cuts it off at
+    the least rate. The small matrix of products of posteriors scales the step.
+    It sums only documents that the step can move, so the fit needs few rounds.
+    Only sums over all documents reach the driver: a few numbers a round.
     """
     k = len(targets)
     likely = F.array_position("posterior", F.array_max("posterior")).cast("int")
     df = posteriors.withColumn("least", F.element_at(F.array(*map(F.lit, least)), likely))
     p = [F.col("posterior")[i] for i in range(k)]
-    first = df.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
-    if not first[0]:
+    total = float(df.agg(F.sum("tokens")).first()[0] or 0)
+    if not total:
         return df.withColumn("rate", F.lit(1.0))
-    inverse = np.linalg.pinv(np.array(first[1:], dtype=float).reshape(k, k))
-    goal, steps = np.array(targets) * float(first[0]), []
+    goal, steps = np.array(targets) * total, []
     for _ in range(ROUNDS):
-        now = df.select("tokens", "posterior", _rate(steps, F.col("least")).alias("rate"))
+        now = df.select("tokens", "posterior", "least", _rate(steps, F.col("least")).alias("rate"))
         over = np.array(now.agg(*[F.sum(F.col("tokens") * F.col("rate") * p[i]) for i in range(k)]).first(), dtype=float) - goal
-        if np.abs(over).max() < TOLERANCE * float(first[0]):
+        if np.abs(over).max() < TOLERANCE * total:
             break
-        steps.append((inverse @ over).tolist())
+        slope = sum((p[i] * float(over[i]) for i in range(k)), F.lit(0.0))
+        moved = now.filter((F.col("rate") > F.col("least")) | (slope < 0))
+        products = moved.agg(*[F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)) for i in range(k) for j in range(k)]).first()
+        steps.append((np.linalg.pinv(np.array(products, dtype=float).reshape(k, k)) @ over).tolist())
     return df.withColumn("rate", _rate(steps, F.col("least")))
 
 
