@@ -16,7 +16,6 @@ only, all documents keep the rate 1.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -30,7 +29,11 @@ TARGETS = {"clean": 0.94, "poor": 0.05, "toxic": 0.01}
 LEAST = {"clean": 1.0}
 LABELLED_ROWS = 20_000
 FEATURES = 4096
+#: Digits of a posterior. Documents with equal posteriors are fitted as one group.
+DIGITS = 3
 ROUNDS = 30
+#: Rounds without gain after which the fit ends, as targets may be out of reach.
+PATIENCE = 3
 TOLERANCE = 1e-3
 
 
@@ -45,26 +48,38 @@ def _features(docs: DataFrame) -> DataFrame:
         (F.length(F.regexp_replace(text, r"[^#*$%&|<>!]+", "")) / size).alias("symbols"))
 
 
+def _vectors(docs: DataFrame) -> DataFrame:
+    """Document key, number of words and feature vector."""
+    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=FEATURES, binary=True).transform(_features(docs))
+    return (VectorAssembler(inputCols=["hashed", "symbols"], outputCol="features").transform(hashed)
+            .select("row", "doc_id", F.size("words").alias("tokens"), "features"))
+
+
+def _rounded(posterior: Column, domains: int) -> Column:
+    """The posterior with DIGITS digits; the likeliest domain takes the rest up to 1."""
+    short = [F.round(posterior[i], DIGITS) for i in range(domains)]
+    rest = 1 - sum(short, F.lit(0.0))
+    likely = F.array_position(posterior, F.array_max(posterior))
+    return F.array(*[F.round(p + F.when(likely == i + 1, rest).otherwise(0.0), DIGITS) for i, p in enumerate(short)])
+
+
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
     """``row``, ``doc_id``, ``tokens`` and the array ``posterior`` for each document.
 
     ``labels`` has ``doc_id`` and ``domain``, a number below ``domains``.
     """
     chosen = labels.filter("domain is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
-    known = _features(docs.join(chosen, "doc_id", "left_semi")).join(chosen, "doc_id").checkpoint()
-    every = _features(docs)
+    known = (_vectors(docs.join(chosen, "doc_id", "left_semi")).join(chosen, "doc_id")
+             .select("domain", "features").checkpoint())
     if known.select("domain").distinct().count() < 2:
-        return every.select("row", "doc_id", F.size("words").alias("tokens"),
-                            F.array(*[F.lit(1.0 / domains)] * domains).alias("posterior"))
-    model = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="hashed", numFeatures=FEATURES, binary=True),
-        VectorAssembler(inputCols=["hashed", "symbols"], outputCol="features"),
-        LogisticRegression(labelCol="domain", probabilityCol="p", family="multinomial", regParam=0.003, maxIter=40),
-    ]).fit(known)
+        return _features(docs).select("row", "doc_id", F.size("words").alias("tokens"),
+                                      F.array(*[F.lit(1.0 / domains)] * domains).alias("posterior"))
+    model = LogisticRegression(labelCol="domain", probabilityCol="p", family="multinomial", regParam=0.003, maxIter=40).fit(known)
     p = vector_to_array("p")
     # Domains above the highest label seen have no column in the model.
-    filled = F.concat(p, F.array_repeat(F.lit(0.0), F.lit(domains) - F.size(p)))
-    return model.transform(every).select("row", "doc_id", F.size("words").alias("tokens"), filled.alias("posterior"))
+    filled = F.concat(p, F.array_repeat(F.lit(0.0), domains - model.numClasses))
+    return (model.transform(_vectors(docs)).select("row", "doc_id", "tokens", filled.alias("posterior"))
+            .withColumn("posterior", _rounded(F.col("posterior"), domains)))
 
 
 def _rate(steps: list[list[float]], least: Column) -> Column:
@@ -82,26 +97,32 @@ def fit_rates(posteriors: DataFrame, targets: list[float], least: list[float]) -
     A step moves each rate by the posterior-weighted gradient and cuts it off at
     the least rate. The small matrix of products of posteriors scales the step.
     It sums only documents that the step can move, so the fit needs few rounds.
-    Only sums over all documents reach the driver: a few numbers a round.
+    Documents with equal posteriors get equal rates, so the rounds run over the
+    distinct posteriors, whose number DIGITS bounds, and their token sums. Only
+    sums over these reach the driver: a few numbers a round. The rates of the
+    best round are returned.
     """
+    shared_dir(posteriors.sparkSession)
     k = len(targets)
     likely = F.array_position("posterior", F.array_max("posterior")).cast("int")
     df = posteriors.withColumn("least", F.element_at(F.array(*map(F.lit, least)), likely))
     p = [F.col("posterior")[i] for i in range(k)]
-    total = float(df.agg(F.sum("tokens")).first()[0] or 0)
+    groups = df.groupBy("posterior", "least").agg(F.sum("tokens").alias("tokens")).checkpoint().coalesce(8)
+    total = float(groups.agg(F.sum("tokens")).first()[0] or 0)
     if not total:
         return df.withColumn("rate", F.lit(1.0))
-    goal, steps = np.array(targets) * total, []
+    goal, steps, errors = np.array(targets) * total, [], []
     for _ in range(ROUNDS):
-        now = df.select("tokens", "posterior", "least", _rate(steps, F.col("least")).alias("rate"))
+        now = groups.select("tokens", "posterior", "least", _rate(steps, F.col("least")).alias("rate"))
         over = np.array(now.agg(*[F.sum(F.col("tokens") * F.col("rate") * p[i]) for i in range(k)]).first(), dtype=float) - goal
-        if np.abs(over).max() < TOLERANCE * total:
+        errors.append(float(over @ over))
+        if np.abs(over).max() < TOLERANCE * total or len(errors) - 1 - int(np.argmin(errors)) >= PATIENCE:
             break
         slope = sum((p[i] * float(over[i]) for i in range(k)), F.lit(0.0))
         moved = now.filter((F.col("rate") > F.col("least")) | (slope < 0))
         products = moved.agg(*[F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)) for i in range(k) for j in range(k)]).first()
         steps.append((np.linalg.pinv(np.array(products, dtype=float).reshape(k, k)) @ over).tolist())
-    return df.withColumn("rate", _rate(steps, F.col("least")))
+    return df.withColumn("rate", _rate(steps[:int(np.argmin(errors))], F.col("least")))
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None,
