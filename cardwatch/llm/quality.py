@@ -8,9 +8,11 @@ words, or too many words in repeated passages.
 
 Copies of one document must not make its own lines look like boilerplate, or
 whole groups of copies would be rejected before one of them can be kept. So
-the count takes documents with the same smallest eight-word hash as one, and a
-line is boilerplate only if its documents differ in this hash for the most
-part.
+only documents that differ are counted. Equal texts are one document. Others
+are compared by their own words, which stand outside the lines that many texts
+share: a document whose own words repeat passages of an earlier one, or of a
+shared line that it holds in a changed form, is a copy and does not count. One
+without own words counts by its smallest eight-word hash.
 
 Null texts count as empty and fail the base rules; documents without a host
 form one host. Repeated rows get the same verdict. An empty table gives an
@@ -31,8 +33,8 @@ WINDOW = 8
 #: A line is boilerplate from so many differing documents of a host on, and this share of the host's documents.
 LINE_DOCUMENTS = 10
 LINE_SHARE = 0.002
-#: Documents that differ, as a share of those that hold the line.
-DIFFERING_SHARE = 0.5
+#: Smallest window hashes of a document's own words; near copies have at least one in common.
+OWN_HASHES = 16
 #: A document is depleted if less than this share of its words is left.
 LEFT_SHARE = 0.2
 
@@ -41,32 +43,46 @@ def _row_key(doc_id: str, text: str, host: str) -> Column:
     return F.xxhash64(F.col(doc_id), F.col(host), F.col(text))
 
 
+def _text_key(text: str, host: str) -> Column:
+    return F.xxhash64(F.col(host), F.lit(0), F.col(text))
+
+
 def _neighbours(array: str, step: int, combine) -> Column:
     """combine(array[i], array[i + step]) for every i that has both."""
     n = F.greatest(F.size(array) - step, F.lit(0))
     return F.zip_with(F.slice(array, 1, n), F.slice(array, step + 1, n), combine)
 
 
+def _windows(words: Column, df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the hashes of all eight-word windows of ``words``."""
+    df = df.withColumn(name, F.transform(words, lambda w: F.xxhash64(w)))
+    for step in (1, 2, 4):
+        df = df.withColumn(name, _neighbours(name, step, lambda a, b: F.xxhash64(a, b)))
+    return df
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(BLANK_CHARS))))
+
+
 def document_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """Word, symbol and repetition counts of each document, and its hashed lines."""
     df = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), _row_key(doc_id, text, host).alias("row"),
-                     F.coalesce(F.col(text), F.lit("")).alias("text"))
+                     _text_key(text, host).alias("body"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     df = df.withColumn("trimmed", F.btrim("text", F.lit(BLANK_CHARS)))
     no_words = F.array().cast("array<string>")
-    df = df.select("doc_id", "host", "row", "text",
+    df = df.select("doc_id", "host", "row", "body", "text",
                    F.when(F.col("trimmed") == "", no_words).otherwise(F.split("trimmed", BLANKS)).alias("words"),
                    F.filter(F.split("text", "\n"), lambda s: F.btrim(s, F.lit(BLANK_CHARS)) != "").alias("lines"))
     df = df.select(
-        "doc_id", "host", "row", F.size("words").cast("long").alias("n_words"),
+        "doc_id", "host", "row", "body", "words", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("lines", lambda s: F.struct(
-            F.xxhash64(F.lower(F.btrim(s, F.lit(BLANK_CHARS)))).alias("hash"),
-            F.size(F.split(F.btrim(s, F.lit(BLANK_CHARS)), BLANKS)).alias("n"))).alias("lines"),
-        F.transform("words", lambda w: F.xxhash64(w)).alias("h"))
-    for step in (1, 2, 4):
-        df = df.withColumn("h", _neighbours("h", step, lambda a, b: F.xxhash64(a, b)))
+            _line_hash(s).alias("hash"),
+            F.size(F.split(F.btrim(s, F.lit(BLANK_CHARS)), BLANKS)).alias("n"))).alias("lines"))
+    df = _windows(F.col("words"), df, "h").drop("words")
     df = df.withColumn("sketch", F.coalesce(F.array_min("h"), F.col("row")))
     # Only documents with a repeated window go through the costly steps below.
     df = df.withColumn("h", F.when(F.size(F.array_distinct("h")) < F.size("h"), F.col("h")).otherwise(F.array().cast("array<bigint>")))
@@ -78,33 +94,66 @@ def document_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     df = df.withColumn("twice", F.zip_with(F.concat(no, "same"), F.concat("same", no), lambda a, b: a | b))
     df = df.withColumn("i", F.sort_array(F.filter(F.zip_with("i", "twice", lambda i, d: F.when(d, i)), lambda i: i.isNotNull())))
     covered = F.aggregate(_neighbours("i", 1, lambda a, b: F.least(b - a, F.lit(WINDOW))), F.lit(WINDOW), lambda s, x: s + x)
-    return df.select("doc_id", "host", "row", "sketch", "lines", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+    return df.select("doc_id", "host", "row", "body", "sketch", "lines", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                      F.when(F.size("i") > 0, covered).otherwise(0).cast("long").alias("n_repeat_words"))
 
 
-def frequent_lines(counts: DataFrame) -> DataFrame:
-    """Hashes of the lines that stand in too many documents of their host."""
-    each = counts.select("host", "sketch", F.explode(F.array_distinct(F.col("lines")["hash"])).alias("hash"))
-    hosts = counts.groupBy("host").agg(F.countDistinct("sketch").alias("host_documents"))
-    lines = (each.groupBy("host", "hash", "sketch").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("host", "hash").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("differing"))
-             .filter((F.col("differing") >= LINE_DOCUMENTS) & (F.col("differing") >= DIFFERING_SHARE * F.col("documents"))))
+def differing_texts(docs: DataFrame, each: DataFrame, text: str, host: str) -> DataFrame:
+    """``body`` and ``differs`` of the texts that hold a shared line and have own words.
+
+    ``differs`` is false for copies of another text. ``each`` has the hashed
+    lines of all texts.
+    """
+    shared = each.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("body").alias("shown_by")).filter(F.col("n") >= LINE_DOCUMENTS)
+    held = (each.join(shared, "line").groupBy("body")
+            .agg(F.collect_set("hash").alias("shared"), F.collect_set(F.when(F.col("body") == F.col("shown_by"), F.col("hash"))).alias("shown")))
+    df = (docs.select(_text_key(text, host).alias("body"), F.col(host).alias("host"), F.split(text, "\n").alias("lines"))
+          .join(held, "body"))
+
+    def words(keep) -> Column:
+        joined = F.btrim(F.array_join(F.filter("lines", lambda s: keep(_line_hash(s))), " "), F.lit(BLANK_CHARS))
+        return F.split(joined, BLANKS)
+
+    df = _windows(words(lambda h: ~F.array_contains("shared", h)), df, "own")
+    df = _windows(words(lambda h: F.array_contains("shown", h)), df, "common")
+    df = df.select("body", "host", F.slice(F.array_sort(F.array_distinct("own")), 1, OWN_HASHES).alias("own"), "common").checkpoint()
+    own = df.select("body", F.explode("own").alias("window"), "host").select("body", F.xxhash64("host", "window").alias("window")).distinct()
+    # Windows of shared lines belong to no text, so whoever has them among its own words holds a changed copy of the line.
+    common = df.select("host", F.explode("common").alias("window")).select(F.lit(True).alias("common"), F.xxhash64("host", "window").alias("window"))
+    first = (own.withColumn("common", F.lit(False)).unionByName(common.withColumn("body", F.lit(None).cast("long")))
+             .groupBy("window").agg(F.min("body").alias("first"), F.max("common").alias("common")))
+    return (own.join(first, "window").groupBy("body")
+            .agg(F.min(~F.col("common") & (F.col("body") == F.col("first"))).alias("differs")))
+
+
+def frequent_lines(docs: DataFrame, counts: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """Hashes of the lines that stand in too many differing documents of their host."""
+    texts = counts.select("body", "host", "sketch", "lines").dropDuplicates(["body"])
+    each = (texts.select("body", "host", F.explode(F.array_distinct(F.col("lines")["hash"])).alias("hash"))
+            .withColumn("line", F.xxhash64("host", F.lit(0), "hash")))
+    differing = differing_texts(docs, each, text, host).checkpoint()
+    name = F.when(F.col("differs").isNull(), F.col("sketch")).when(F.col("differs"), F.col("body"))
+    named = (texts.join(differing, "body", "left").withColumn("name", name).filter("name is not null")
+             .select("host", "name", F.array_distinct(F.col("lines")["hash"]).alias("hashes")))
+    hosts = named.groupBy("host").agg(F.countDistinct("name").alias("host_documents"))
+    lines = (named.select("host", "name", F.explode("hashes").alias("hash")).distinct()
+             .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("differing")).filter(F.col("differing") >= LINE_DOCUMENTS))
     return (lines.alias("l").join(hosts.alias("h"), F.col("l.host").eqNullSafe(F.col("h.host")))
-            .filter(F.col("differing") >= LINE_SHARE * F.col("host_documents")).select("l.host", "hash", "documents"))
+            .filter(F.col("differing") >= LINE_SHARE * F.col("host_documents")).select("l.host", "hash"))
 
 
 def line_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """Counts and verdict of every document, with the hashes of its removed lines."""
     shared_dir(docs.sparkSession)
     counts = document_counts(docs, doc_id, text, host).checkpoint()
-    frequent = frequent_lines(counts).withColumnRenamed("host", "of")
+    frequent = frequent_lines(docs, counts, text, host).withColumnRenamed("host", "of")
     lines = (counts.select("row", "host", "lines").dropDuplicates(["row"])
              .select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*"))
     removed = (lines.join(frequent, lines["host"].eqNullSafe(frequent["of"]) & (lines["hash"] == frequent["hash"]))
                .groupBy("row").agg(F.sum("n").alias("n_removed_words"), F.collect_set(lines["hash"]).alias("removed_lines")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     taken = F.coalesce("n_removed_words", F.lit(0))
-    return (counts.drop("lines", "sketch").join(removed, "row", "left")
+    return (counts.drop("lines", "sketch", "body").join(removed, "row", "left")
             .withColumn("n_removed_words", taken).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("n_words") - taken >= LEFT_SHARE * F.col("n_words"))))
 
@@ -115,7 +164,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
              .withColumnsRenamed({"row": "_quality_row", "removed_lines": "_quality_lines"}))
     boilerplate = F.size("_quality_lines") > 0
     kept_lines = F.filter(F.split("text", "\n"), lambda s: ~F.array_contains(
-        "_quality_lines", F.xxhash64(F.lower(F.btrim(s, F.lit(BLANK_CHARS))))))
+        "_quality_lines", _line_hash(s)))
     cleaned = F.when(boilerplate, F.array_join(kept_lines, "\n")).otherwise(F.col("text"))
     return (docs.withColumn("_quality_row", _row_key("doc_id", "text", "source")).join(found, "_quality_row")
             .withColumn("text", cleaned).select(docs.columns))
