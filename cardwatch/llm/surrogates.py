@@ -30,7 +30,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
-    "secret": r"(?<=(?:password|passwd|secret|token|api_key) ?[=:] ?[\x22']?)[A-Za-z0-9_-]{8,}",
+    "secret": r"(?<=(?i:password|passwd|secret|token|api_key) ?[=:] ?[\x22']?)[A-Za-z0-9_-]{8,}",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -39,7 +39,7 @@ KINDS = {
 }
 PATTERN = "|".join(KINDS.values())
 #: A text without any of these has no entity; this test is much cheaper.
-HINT = rf"[0-9@]|(?:{FEMALE}|{MALE})\.? |password|passwd|secret|token|api_key"
+HINT = rf"[0-9@]|(?:{FEMALE}|{MALE})\.? |AKIA|(?i:password|passwd|secret|token|api_key)"
 #: Part of an entity that its surrogate keeps, before and after the part that changes.
 KEPT_BEFORE = rf"^(?:AKIA|\+\d{{1,3}}(?=[ (-])|(?:{FEMALE}|{MALE})\.? )"
 KEPT_AFTER = r"(?<=[@.])[A-Za-z0-9-]+\.[A-Za-z]+$"
