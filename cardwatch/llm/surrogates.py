@@ -5,8 +5,11 @@ numbers, access keys, passwords and names after a title are found with one
 pattern. A surrogate is drawn from a secret key and the entity without its
 punctuation, so every mention of an entity gets the same one, whatever
 format it is written in. Letters become letters of the same case and script,
-digits become digits, and first names keep the ending that tells the gender of
-the title before them. Country codes, the last two labels of a mail domain and
+digits become digits, and first names get an ending that tells the gender of
+the title before them. Given names and surnames are drawn apart, so a person
+keeps the surname with and without the given name. Where a text names somebody
+with a title, the surname is also replaced where it stands without one, and so
+is the given name before it. Country codes, the last two labels of a mail domain and
 key prefixes stay.
 
 Two entities never share a surrogate, and no surrogate equals an entity of the
@@ -43,6 +46,8 @@ HINT = rf"[0-9@]|(?:{FEMALE}|{MALE})\.? |AKIA|(?i:password|passwd|secret|token|a
 #: Part of an entity that its surrogate keeps, before and after the part that changes.
 KEPT_BEFORE = rf"^(?:AKIA|\+\d{{1,3}}(?=[ (-])|(?:{FEMALE}|{MALE})\.? )"
 KEPT_AFTER = r"(?<=[@.])[A-Za-z0-9-]+\.[A-Za-z]+$"
+#: Endings of given names by gender, in Latin and Cyrillic script.
+ENDINGS = {"given f": ("a", "а"), "given m": ("n", "н")}
 ALPHABETS = {
     r"[0-9]": "0123456789", r"[bcdfghj-np-tv-xz]": "bcdfghjklmnprstvwz", r"[aeiouyäöüáéíóúàèùâêîôû]": "aeiou",
     r"[бвгджзклмнпрстфхцчшщ]": "бвгдзклмнпрст", r"[аеёиоуыэюя]": "аеиоу", r"\p{L}": "aeiou",
@@ -73,8 +78,15 @@ def _draw(key: str, attempt: int) -> tuple[Column, Column]:
         return out
 
     octets = F.concat_ws(".", *[(byte(F.lit(i)) % n + 1).cast("string") for i, n in enumerate((223, 254, 254, 254))])
-    return stream, F.when(F.col("kind") == "ip", octets).otherwise(
-        F.array_join(F.transform(F.split("entity", ""), letter), ""))
+    # Short names have few surrogates; after some attempts they get longer.
+    name = F.col("kind").isin("surname", *ENDINGS)
+    source = F.when(name, F.concat("entity", F.lit("na" * (attempt // 4)))).otherwise(F.col("entity"))
+    drawn = F.array_join(F.transform(F.split(source, ""), letter), "")
+    cyrillic = F.col("entity").rlike("[а-яё]")
+    for kind, (latin, other) in ENDINGS.items():
+        ending = F.when(cyrillic, other).otherwise(latin)
+        drawn = F.when(F.col("kind") == kind, F.concat(F.regexp_replace(drawn, ".$", ""), ending)).otherwise(drawn)
+    return stream, F.when(F.col("kind") == "ip", octets).otherwise(drawn)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -102,9 +114,41 @@ def _mentions(found: DataFrame) -> DataFrame:
     middle = F.substring("mention", F.length("before") + 1, F.length("mention") - F.length("before") - F.length("after"))
     df = df.withColumn("middle", middle)
     plain = F.lower(F.regexp_replace("middle", r"[^\p{L}\p{N}]", ""))
-    title = F.when(F.col("before").rlike(f"^(?:{FEMALE})"), "f").otherwise("m")
+    title = F.when(F.col("before").rlike(rf"^(?:{FEMALE})\.? "), "given f").otherwise("given m")
     return df.withColumn("entity", F.when(F.col("kind") == "ip", F.col("middle")).otherwise(plain)).withColumn(
-        "gender", F.when(F.col("kind") == "name", title))
+        "given_kind", F.when((F.col("kind") == "name") & F.col("middle").contains(" "), title)).withColumn(
+        "given", F.when(F.col("given_kind").isNotNull(), F.lower(F.substring_index("middle", " ", 1)))).withColumn(
+        "surname", F.when(F.col("kind") == "name", F.lower(F.substring_index("middle", " ", -1))))
+
+
+def _entities(mentions: DataFrame) -> DataFrame:
+    """What surrogates are drawn for: a name counts as its given name and its surname."""
+    return (mentions.filter("kind <> 'name'").select("kind", "entity")
+            .unionByName(mentions.filter("surname is not null").select(F.lit("surname").alias("kind"), F.col("surname").alias("entity")))
+            .unionByName(mentions.filter("given is not null").select(F.col("given_kind").alias("kind"), F.col("given").alias("entity"))))
+
+
+def _written_names(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
+    """(mention, replacement) of the names, with their parts and what replaces these."""
+    last = surrogates.filter("kind = 'surname'").select(F.col("entity").alias("surname"), F.col("surrogate").alias("new_surname"))
+    first = surrogates.select(F.col("kind").alias("given_kind"), F.col("entity").alias("given"), F.col("surrogate").alias("new_given"))
+    df = mentions.filter("kind = 'name'").join(last, "surname").join(first, ["given_kind", "given"], "left")
+    text = F.concat("before", F.concat_ws(" ", F.initcap("new_given"), F.initcap("new_surname")))
+    return df.select("mention", text.alias("replacement"), F.struct("surname", "new_surname", "given", "new_given").alias("person"))
+
+
+def _without_titles(part: Column) -> Column:
+    """``part`` of a text cut into words and what is between, names of ``_people`` replaced: (old, new) each."""
+    words = F.split(part, r"(?<=\p{L})(?=\P{L})|(?<=\P{L})(?=\p{L})")
+
+    def new(word: Column, i: Column) -> Column:
+        after = F.lower(F.get(words, i + 2))
+        last = F.get(F.filter("_people", lambda p: p["surname"] == F.lower(word)), F.lit(0))["new_surname"]
+        first = F.get(F.filter("_people", lambda p: (p["given"] == F.lower(word)) & (p["surname"] == after)), F.lit(0))["new_given"]
+        found = F.when(word.rlike(r"^\p{Lu}"), F.coalesce(F.when(F.get(words, i + 1) == " ", first), last))
+        return F.when(word.rlike(r"^\p{Lu}{2,}$"), F.upper(found)).otherwise(F.initcap(found))
+
+    return F.transform(words, lambda word, i: F.struct(word.alias("old"), new(word, i).alias("new")))
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -119,13 +163,7 @@ def _written(df: DataFrame) -> DataFrame:
                         F.when(takes, state["at"] + 1).otherwise(state["at"]).alias("at"))
 
     poured = F.aggregate(F.split("middle", ""), first, put)["text"]
-    cyrillic = F.col("middle").rlike("[а-яА-Я]")
-    ending = F.when(cyrillic, F.when(F.col("gender") == "f", "а").otherwise("н")).otherwise(
-        F.when(F.col("gender") == "f", "a").otherwise("n"))
-    # Of two name words the first is the given name; its ending shows the gender.
-    named = F.when(poured.contains(" "), F.concat(F.regexp_replace(F.substring_index(poured, " ", 1), ".$", ""), ending, F.lit(" "),
-                                                  F.substring_index(poured, " ", -1))).otherwise(poured)
-    text = F.when(F.col("kind") == "ip", F.col("surrogate")).when(F.col("kind") == "name", named).otherwise(poured)
+    text = F.when(F.col("kind") == "ip", F.col("surrogate")).otherwise(poured)
     return df.select("mention", F.concat("before", text, "after").alias("replacement"))
 
 
@@ -139,17 +177,21 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
              .filter(F.size("mentions") > 0).dropDuplicates(["row"]).checkpoint())
     each = found.select("row", F.posexplode("mentions").alias("at", "mention"))
     mentions = _mentions(each).checkpoint()
-    surrogates = assign_surrogates(mentions, key)
-    written = _written(mentions.join(surrogates, ["kind", "entity"]))
+    surrogates = assign_surrogates(_entities(mentions), key)
+    written = _written(mentions.join(surrogates, ["kind", "entity"])).unionByName(_written_names(mentions, surrogates), allowMissingColumns=True)
     by_text = (each.join(written, "mention").groupBy("row")
-               .agg(F.sort_array(F.collect_list(F.struct("at", "replacement"))).alias("_new"))
-               .select(F.col("row").alias("_surrogate_row"), F.col("_new")["replacement"].alias("_new")))
+               .agg(F.sort_array(F.collect_list(F.struct("at", "replacement"))).alias("_new"), F.collect_set("person").alias("_people"))
+               .select(F.col("row").alias("_surrogate_row"), F.col("_new")["replacement"].alias("_new"), "_people"))
     parts = F.split(text, PATTERN, -1)
     merged = F.array_join(F.flatten(F.zip_with("_parts", F.concat("_new", F.array(F.lit(""))), lambda a, b: F.array(a, b))), "")
     changed = (docs.filter(held).select(*columns, row.alias("_row")).join(by_text, F.col("_row") == F.col("_surrogate_row"), "left")
                .withColumn("_parts", F.when(F.col("_new").isNotNull(), parts))
+               .withColumn("_words", F.when(F.size("_people") > 0, F.transform("_parts", _without_titles)))
+               .withColumn("_parts", F.coalesce(F.transform("_words", lambda part: F.array_join(
+                   F.transform(part, lambda w: F.coalesce(w["new"], w["old"])), "")), "_parts"))
+               .withColumn("_more", F.coalesce(F.size(F.filter(F.flatten("_words"), lambda w: w["new"].isNotNull())), F.lit(0)))
                .withColumn(text, F.when(F.col("_new").isNotNull(), merged).otherwise(F.col(text)))
-               .select(*columns, F.coalesce(F.size("_new"), F.lit(0)).alias("n_replaced")))
+               .select(*columns, (F.coalesce(F.size("_new"), F.lit(0)) + F.greatest("_more", F.lit(0))).alias("n_replaced")))
     return changed.unionByName(docs.filter(~held).select(*columns, F.lit(0).alias("n_replaced")))
 
 
