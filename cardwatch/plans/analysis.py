@@ -124,7 +124,7 @@ def fraud_by_terminal(spark: SparkSession, root: str) -> DataFrame:
     """Hits per terminal and fraud type.
 
     A hit keeps the terminal of its own transaction row; when that is NULL
-    the terminal of another copy of the same transaction is used.
+    it takes the terminal of the earliest file that has one for the transaction.
     """
     i = Inputs(spark, root)
     hits = rules.all_hits(i, carry=["terminal"])

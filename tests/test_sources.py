@@ -197,7 +197,7 @@ def test_jdbc_slices_cover_every_key_once():
 
     preds = digit_predicates("client_id")
     assert len(preds) == 11
-    assert preds[0] == "SUBSTR(client_id, LENGTH(client_id), 1) = '0'"
+    assert preds[0] == "SUBSTR(TRIM(client_id), LENGTH(TRIM(client_id)), 1) = '0'"
     assert "IS NULL" in preds[-1] and "NOT IN" in preds[-1]
 
 
