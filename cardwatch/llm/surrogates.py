@@ -13,7 +13,10 @@ is the given name before it. Country codes, the last two labels of a mail domain
 key prefixes stay.
 
 Two entities never share a surrogate, and no surrogate equals an entity of the
-corpus: whatever collides is drawn again until nothing does.
+corpus: whatever collides is drawn again, longer after some attempts, until
+nothing does. A match without letters and digits, such as ``Password: ________``,
+stays. Who knows the key can tell which surrogate an entity gets, so the caller
+keeps it secret; runs with the same key give the same surrogates.
 
 Null texts stay null and texts without personal data stay as they are.
 Repeated rows are kept and changed alike. All columns are returned, with
@@ -22,10 +25,15 @@ Repeated rows are kept and changed alike. All columns are returned, with
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardwatch.session import shared_dir
 
+#: Session setting with the secret key; Spark hides settings of this name in its logs.
+KEY_SETTING = "spark.cardwatch.surrogates.secret"
+
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа|госпожа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н|господин"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -36,8 +44,9 @@ KINDS = {
     "secret": r"(?<=(?i:password|passwd|secret|token|api_key) ?[=:] ?[\x22']?)[A-Za-z0-9_-]{8,}",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)",
+    "local phone": r"(?<![\d-])(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
+    "card": r"(?<!\d)(?:(?:\d{4}[ -]?){3}\d{4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\d)",
     "name": rf"(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 PATTERN = "|".join(KINDS.values())
@@ -57,8 +66,8 @@ ALPHABETS = {
 def _kind(mention: Column) -> Column:
     """Kind of a whole match; what stands before or after it is not needed."""
     kind = F.lit("secret")
-    for name, test in (("name", rf"^(?:{FEMALE}|{MALE})\.? "), ("card", r"^(?:\d{4}[ -]?){3}\d{4}$"), ("ssn", r"^\d{3}-\d{2}-\d{4}$"),
-                       ("phone", r"^\+"), ("ip", rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), ("key", "^AKIA[0-9A-Z]{16}$"), ("email", "@")):
+    for name, test in (("name", rf"^(?:{FEMALE}|{MALE})\.? "), ("card", r"^(?:(?:\d{4}[ -]?){3}\d{4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})$"),
+                       ("ssn", r"^\d{3}-\d{2}-\d{4}$"), ("phone", r"^\+|^\(?\d{3}(?:\) ?|[-.])\d{3}[-.]\d{4}$"), ("ip", rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), ("key", "^AKIA[0-9A-Z]{16}$"), ("email", "@")):
         kind = F.when(mention.rlike(test), F.lit(name)).otherwise(kind)
     return kind
 
@@ -78,9 +87,9 @@ def _draw(key: str, attempt: int) -> tuple[Column, Column]:
         return out
 
     octets = F.concat_ws(".", *[(byte(F.lit(i)) % n + 1).cast("string") for i, n in enumerate((223, 254, 254, 254))])
-    # Short names have few surrogates; after some attempts they get longer.
-    name = F.col("kind").isin("surname", *ENDINGS)
-    source = F.when(name, F.concat("entity", F.lit("na" * (attempt // 4)))).otherwise(F.col("entity"))
+    # Short entities have few surrogates; after some attempts they get longer.
+    more = F.when(F.col("entity").rlike("^[0-9]+$"), F.lit("0" * (attempt // 4))).otherwise(F.lit("na" * (attempt // 4)))
+    source = F.concat(more, "entity")
     drawn = F.array_join(F.transform(F.split(source, ""), letter), "")
     cyrillic = F.col("entity").rlike("[а-яё]")
     for kind, (latin, other) in ENDINGS.items():
@@ -123,7 +132,7 @@ def _mentions(found: DataFrame) -> DataFrame:
 
 def _entities(mentions: DataFrame) -> DataFrame:
     """What surrogates are drawn for: a name counts as its given name and its surname."""
-    return (mentions.filter("kind <> 'name'").select("kind", "entity")
+    return (mentions.filter("kind <> 'name' and entity <> ''").select("kind", "entity")
             .unionByName(mentions.filter("surname is not null").select(F.lit("surname").alias("kind"), F.col("surname").alias("entity")))
             .unionByName(mentions.filter("given is not null").select(F.col("given_kind").alias("kind"), F.col("given").alias("entity"))))
 
@@ -152,8 +161,12 @@ def _without_titles(part: Column) -> Column:
 
 
 def _written(df: DataFrame) -> DataFrame:
-    """Pour each surrogate into the format of the mention: (mention, replacement)."""
-    first = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
+    """Pour each surrogate into the format of the mention: (mention, replacement).
+
+    What a surrogate has more than the entity stands in front.
+    """
+    more = F.greatest(F.length("surrogate") - F.length("entity"), F.lit(0))
+    first = F.struct(F.substring("surrogate", F.lit(1), more).alias("text"), (more + 1).alias("at"))
 
     def put(state: Column, c: Column) -> Column:
         new = F.substring("surrogate", state["at"], F.lit(1))
@@ -178,7 +191,9 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     each = found.select("row", F.posexplode("mentions").alias("at", "mention"))
     mentions = _mentions(each).checkpoint()
     surrogates = assign_surrogates(_entities(mentions), key)
-    written = _written(mentions.join(surrogates, ["kind", "entity"])).unionByName(_written_names(mentions, surrogates), allowMissingColumns=True)
+    blank = mentions.filter("kind <> 'name' and entity = ''").select("mention", F.col("mention").alias("replacement"))
+    written = (_written(mentions.join(surrogates, ["kind", "entity"])).unionByName(blank)
+               .unionByName(_written_names(mentions, surrogates), allowMissingColumns=True))
     by_text = (each.join(written, "mention").groupBy("row")
                .agg(F.sort_array(F.collect_list(F.struct("at", "replacement"))).alias("_new"), F.collect_set("person").alias("_people"))
                .select(F.col("row").alias("_surrogate_row"), F.col("_new")["replacement"].alias("_new"), "_people"))
@@ -195,6 +210,11 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     return changed.unionByName(docs.filter(~held).select(*columns, F.lit(0).alias("n_replaced")))
 
 
-def documents_with_surrogates(spark: SparkSession, root: str, key: str = "surrogates") -> DataFrame:
-    """All documents with surrogates in place of personal data."""
-    return replace_entities(spark.read.parquet(f"{root}/documents.parquet"), key)
+def session_key(spark: SparkSession) -> str:
+    """The secret in KEY_SETTING, or a new random one, which no later run can repeat."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with surrogates in place of personal data, drawn from the session's secret."""
+    return replace_entities(spark.read.parquet(f"{root}/documents.parquet"), session_key(spark))

@@ -15,7 +15,7 @@ from cardwatch.llm.bpe import decode, encode
 from cardwatch.llm.mixing import mixed_documents
 from cardwatch.llm.ngram_join import first_of_each_group
 from cardwatch.llm.quality import clean_documents
-from cardwatch.llm.surrogates import replace_entities
+from cardwatch.llm.surrogates import replace_entities, session_key
 from cardwatch.session import run_dir
 
 
@@ -31,7 +31,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by surrogates."""
-    return replace_entities(docs, "surrogates").select(docs.columns)
+    return replace_entities(docs, session_key(spark)).select(docs.columns)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
