@@ -5,12 +5,12 @@ often, and then flags neutral mentions of them. Here every labelled text that
 holds an identity term is paired with the same text in which the term is
 swapped for another; training penalises any difference between the two scores.
 
-Features are the words that tell the labels apart best, counted over all
-labelled texts; their number is bounded, and so is the number of labelled rows
-that the weights are fitted on (LABELLED_ROWS on average). Every text is scored whole. Null and empty texts
+The classifier is fitted on a bounded number of labelled rows (LABELLED_ROWS on
+average), drawn by hash before any text is read. Features are the words that
+tell their labels apart best. Every text is scored whole. Null and empty texts
 have no words and get the score of the intercept. Repeated rows get the same
 score. Without labelled rows of both kinds all scores are the share of toxic
-labels, or 0.
+labels, or about 0. A column ``score`` is replaced; all others stay.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardwatch.session import ship_package
+from cardwatch.session import shared_dir, ship_package
 
 #: Groups of terms that can stand in each other's place.
 IDENTITY_TERMS = [
@@ -54,12 +54,29 @@ def swapped(words: set[str], row: int) -> set[str]:
     return out
 
 
+def drawn_labels(labels: DataFrame, limit: int = LABELLED_ROWS) -> DataFrame:
+    """``doc_id, toxic`` of about ``limit`` labelled documents, drawn by the hash of the id."""
+    labels = labels.filter("toxic is not null").select("doc_id", "toxic")
+    share = min(1.0, limit / max(labels.count(), 1))
+    return labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+
+
+def labelled_words(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
+    """``toxic`` and the distinct ``words`` of the drawn documents.
+
+    The labels are few by construction, so they are broadcast and no text is
+    shuffled.
+    """
+    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+    return docs.join(F.broadcast(labels), "doc_id").select("toxic", words.alias("words"))
+
+
 def telling_words(labelled: DataFrame, limit: int = WORDS) -> list[str]:
     """The words whose share differs most between toxic and other texts."""
     total = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not total[0] or not total[1]:
         return []
-    words = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    words = labelled.select("toxic", F.explode("words").alias("word"))
     counts = words.filter("word <> ''").groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
     t, o = F.col("t") / total[0], F.col("o") / total[1]
     # Difference of the shares in units of its standard error.
@@ -75,8 +92,8 @@ def _matrix(rows: list[set[str]], place: dict[str, int]) -> np.ndarray:
     return out
 
 
-def fit(labelled: DataFrame, labelled_rows: int = LABELLED_ROWS) -> dict[str, float]:
-    """Weight of each telling word; the intercept stands under the empty word."""
+def fit(labelled: DataFrame) -> dict[str, float]:
+    """Weight of each telling word of ``labelled_words``; the intercept stands under the empty word."""
     terms = sorted({t for group in IDENTITY_TERMS for t in group})
     found = telling_words(labelled)
     if not found:
@@ -84,10 +101,7 @@ def fit(labelled: DataFrame, labelled_rows: int = LABELLED_ROWS) -> dict[str, fl
         return {"": float(np.clip(np.log(max(share, 1e-9) / max(1 - share, 1e-9)), -20, 20))}
     names = sorted({*found, *terms})
     known = F.array(*map(F.lit, names))
-    share = min(1.0, labelled_rows / max(labelled.count(), 1))
-    # A share drawn by hash needs no sort of the texts.
-    sample = (labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
-              .select("toxic", F.array_intersect(F.split(F.lower("text"), r"[^\p{L}]+"), known).alias("words")).collect())
+    sample = labelled.select("toxic", F.array_intersect("words", known).alias("words")).collect()
     rows, place = [set(r.words) for r in sample], {w: i for i, w in enumerate(names)}
     x, y = _matrix(rows, place), np.array([r.toxic for r in sample], dtype=np.float32)
     changed = [(r, swapped(r, i)) for i, r in enumerate(rows) if r & set(terms)]
@@ -122,7 +136,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, from labels outside the held-out quarter."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = spark.read.parquet(f"{root}/labels.parquet").filter("toxic is not null").filter(~held_out)
-    weights = fit(docs.join(labels.select("doc_id", "toxic"), "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic"))
+    labels = drawn_labels(spark.read.parquet(f"{root}/labels.parquet").filter(~held_out))
+    shared_dir(spark)
+    weights = fit(labelled_words(docs, labels).checkpoint())
     return (score(docs, weights).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
             .select("doc_id", "held_out", "score", (F.col("score") >= LIMIT).cast("int").alias("predicted")))
