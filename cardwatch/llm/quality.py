@@ -11,8 +11,10 @@ whole groups of copies would be rejected before one of them can be kept. So
 only documents that differ are counted. Equal texts are one document. Others
 are compared by their own words, which stand outside the lines that many texts
 share: a document whose own words repeat passages of an earlier one, or of a
-shared line that it holds in a changed form, is a copy and does not count. One
-without own words counts by its smallest eight-word hash.
+shared line that it holds in a changed form, is a copy and does not count. It
+repeats an earlier document if that has most of its sampled windows, so one
+phrase from a template makes no copies. One without own words counts by its
+smallest eight-word hash.
 
 Null texts count as empty and fail the base rules; documents without a host
 form one host. Repeated rows get the same verdict. An empty table gives an
@@ -33,7 +35,7 @@ WINDOW = 8
 #: A line is boilerplate from so many differing documents of a host on, and this share of the host's documents.
 LINE_DOCUMENTS = 10
 LINE_SHARE = 0.002
-#: Smallest window hashes of a document's own words; near copies have at least one in common.
+#: Smallest window hashes of a document's own words; near copies have most of them in common.
 OWN_HASHES = 16
 #: A document is depleted if less than this share of its words is left.
 LEFT_SHARE = 0.2
@@ -117,13 +119,16 @@ def differing_texts(docs: DataFrame, each: DataFrame, text: str, host: str) -> D
     df = _windows(words(lambda h: ~F.array_contains("shared", h)), df, "own")
     df = _windows(words(lambda h: F.array_contains("shown", h)), df, "common")
     df = df.select("body", "host", F.slice(F.array_sort(F.array_distinct("own")), 1, OWN_HASHES).alias("own"), "common").checkpoint()
-    own = df.select("body", F.explode("own").alias("window"), "host").select("body", F.xxhash64("host", "window").alias("window")).distinct()
+    own = (df.select("body", F.size("own").alias("n"), F.explode("own").alias("window"), "host")
+           .select("body", "n", F.xxhash64("host", "window").alias("window")).distinct())
     # Windows of shared lines belong to no text, so whoever has them among its own words holds a changed copy of the line.
     common = df.select("host", F.explode("common").alias("window")).select(F.lit(True).alias("common"), F.xxhash64("host", "window").alias("window"))
-    first = (own.withColumn("common", F.lit(False)).unionByName(common.withColumn("body", F.lit(None).cast("long")))
+    first = (own.select("body", "window", F.lit(False).alias("common")).unionByName(common.withColumn("body", F.lit(None).cast("long")))
              .groupBy("window").agg(F.min("body").alias("first"), F.max("common").alias("common")))
-    return (own.join(first, "window").groupBy("body")
-            .agg(F.min(~F.col("common") & (F.col("body") == F.col("first"))).alias("differs")))
+    # A copy agrees with one earlier text in most of its windows; a phrase that many texts hold is no sign of it.
+    agreeing = F.when(F.col("body") != F.col("first"), F.count(F.lit(1))).otherwise(0)
+    return (own.join(first, "window").groupBy("body", "first").agg(agreeing.alias("agree"), F.max("common").alias("common"), F.first("n").alias("n"))
+            .groupBy("body").agg((~F.max("common") & (2 * F.max("agree") < F.first("n"))).alias("differs")))
 
 
 def frequent_lines(docs: DataFrame, counts: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
