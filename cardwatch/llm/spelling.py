@@ -101,7 +101,8 @@ def _tiles(rows: Iterator[tuple]) -> Iterator[tuple[int, str, list, list | None]
             blocks: tuple[list, list] = ([], [])
             for row in group:
                 blocks[row[5] == j].append(row[6:])
-            yield longer, side, *blocks
+            if all(blocks):
+                yield longer, side, *blocks
             continue
         if waiting and (kind != (longer, side) or len(waiting) >= TILE_WORDS):
             yield *kind, waiting, None
