@@ -93,10 +93,13 @@ def single_edits(a: list[str], b: list[str], longer: int, side: str) -> tuple[np
 
 
 def _tiles(rows: Iterator[tuple]) -> Iterator[tuple[int, str, list, list | None]]:
-    """(longer, side, words, other words or None): blocks of one place, or small groups together."""
+    """(longer, side, words, other words or None): two blocks of one place, or blocks of several places together.
+
+    Blocks of one place are never put together, as they also meet as a pair.
+    """
     waiting: list[tuple] = []
-    kind = None
-    for (longer, side, _, i, j), group in groupby(rows, key=itemgetter(0, 1, 2, 3, 4)):
+    kind = last = None
+    for (longer, side, place, i, j), group in groupby(rows, key=itemgetter(0, 1, 2, 3, 4)):
         if i != j:
             blocks: tuple[list, list] = ([], [])
             for row in group:
@@ -104,10 +107,10 @@ def _tiles(rows: Iterator[tuple]) -> Iterator[tuple[int, str, list, list | None]
             if all(blocks):
                 yield longer, side, *blocks
             continue
-        if waiting and (kind != (longer, side) or len(waiting) >= TILE_WORDS):
+        if waiting and (kind != (longer, side) or last == place or len(waiting) >= TILE_WORDS):
             yield *kind, waiting, None
             waiting = []
-        kind = (longer, side)
+        kind, last = (longer, side), place
         waiting.extend(row[6:] for row in group)
     if waiting:
         yield *kind, waiting, None
