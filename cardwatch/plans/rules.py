@@ -65,12 +65,14 @@ def to_hits(flagged: DataFrame, profile: DataFrame, label: str, carry: Sequence[
 
 def changed_within(df: DataFrame, key: str | Sequence[str], order: Sequence[str | Column], value: str,
                    within_s: int, *, time_col: str = "trans_date",
+                   extra: Sequence[tuple[str, int, str]] = (),
                    hot_key_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Rows whose ``value`` differs from the previous row's, less than ``within_s`` seconds later.
 
-    Both values must be non-NULL; text is compared exactly.
+    Both values must be non-NULL; text is compared exactly. ``extra`` adds more
+    lags, as in :func:`run_then`.
     """
-    seq = with_previous(df, key, order, [(value, 1, "_prev_value"), (time_col, 1, "_prev_time")],
+    seq = with_previous(df, key, order, [(value, 1, "_prev_value"), (time_col, 1, "_prev_time"), *extra],
                         time_col=time_col, hot_key_rows=hot_key_rows, hot=hot)
     return (seq.where(F.col(value).isNotNull() & F.col("_prev_value").isNotNull()
                       & (F.col(value) != F.col("_prev_value"))

@@ -1,6 +1,6 @@
 """The Parquet warehouse: batch-partitioned tables made visible by commit rows.
 
-Nothing in the warehouse is ever deleted or rewritten. A job writes its
+Writes never change what is stored. A job writes its
 output under a fresh ``run_id`` sub-partition and then appends one commit
 row per partition it wrote to the table's commit log. Readers take, per
 partition, the rows of the latest committed run. So:
@@ -10,6 +10,12 @@ partition, the rows of the latest committed run. So:
   and the rerun writes a new one: no duplicate rows;
 * the commit is the last write, so it marks the batch as complete.
 
+What a replaced run left behind takes up space until ``remove_replaced`` deletes
+it. It deletes only folders that the same ``Warehouse`` object wrote, and only
+once another run is committed in their place; a run without a commit may still
+be being written and stays. Replaced folders of other processes are listed by
+``left_behind``, for whoever looks after the storage.
+
 The commit log of the fraud report is the batch ledger
 (``batch_date, finished_at, run_id``). Commit logs are tiny (one row per
 batch and run) and are broadcast to prune the data read to committed runs.
@@ -38,6 +44,8 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
 ])
 
+REPORT = "rep_fraud"
+
 
 def new_run_id() -> str:
     """A unique, time-ordered id for one write."""
@@ -50,6 +58,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Folders written through this object, by (table, partition value, run).
+        self._written: dict[tuple[str, str, str], str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -70,6 +80,15 @@ class Warehouse:
         """Write ``df`` partitioned by ``part_col`` under a new run (not yet visible)."""
         (df.withColumn("run_id", F.lit(run_id))
            .write.mode("append").partitionBy(part_col, "run_id").parquet(self.path(name)))
+        self._remember(name, run_id)
+
+    def _remember(self, name: str, run_id: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/run_id={run_id}")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for found in fs.globStatus(pattern) or []:
+            folder = found.getPath()
+            self._written[name, folder.getParent().getName().split("=", 1)[1], run_id] = folder.toString()
 
     def write_part(self, name: str, df: DataFrame, part_col: str, value: str, run_id: str) -> None:
         """Write one partition's rows under a new run, in a folder of its own.
@@ -77,7 +96,9 @@ class Warehouse:
         Each write owns its leaf folder, so concurrent writers (one per
         streaming query) never share the output committer's staging folder.
         """
-        df.write.mode("errorifexists").parquet(self.path(f"{name}/{part_col}={value}/run_id={run_id}"))
+        folder = self.path(f"{name}/{part_col}={value}/run_id={run_id}")
+        df.write.mode("errorifexists").parquet(folder)
+        self._written[name, value, run_id] = folder
 
     def _append_small(self, df: DataFrame, folder: str) -> None:
         # Small log tables: one leaf folder per append, read back recursively.
@@ -117,11 +138,58 @@ class Warehouse:
         keep = runs.select(F.col("part").cast(part_type).alias(part_col), "run_id")
         return data.join(F.broadcast(keep), [part_col, "run_id"], "left_semi")
 
+    # --- clean-up ---------------------------------------------------------
+
+    def replaced_runs(self, name: str) -> list[tuple[str, str]]:
+        """(partition value, run) of each committed run that a later commit replaced.
+
+        The commit log has a row for each batch and run, so it is small.
+        """
+        if name == REPORT:
+            log = self.ledger().select(F.col("batch_date").cast("string").alias("part"), F.col("finished_at").alias("at"), "run_id")
+        elif self.exists(self._commits_path(name)):
+            log = self._read_small(COMMIT_SCHEMA, self._commits_path(name)).select("part", F.col("committed_at").alias("at"), "run_id")
+        else:
+            return []
+        runs = log.groupBy("part", "run_id").agg(F.max("at").alias("at"))
+        w = Window.partitionBy("part").orderBy(F.col("at").desc(), F.col("run_id").desc())
+        old = runs.withColumn("_r", F.row_number().over(w)).where("_r > 1").select("part", "run_id").collect()
+        return [(r["part"], r["run_id"]) for r in old]
+
+    def remove_replaced(self, name: str) -> int:
+        """Delete the folders of replaced runs that this object wrote; returns their number.
+
+        Call it when nobody still reads the replaced content. Later calls find
+        nothing more to delete.
+        """
+        jvm = self.spark.sparkContext._jvm
+        removed = 0
+        for part, run_id in self.replaced_runs(name):
+            folder = self._written.pop((name, part, run_id), None)
+            if folder is not None:
+                path = jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+                removed += 1
+        return removed
+
+    def left_behind(self, name: str, part_col: str) -> list[str]:
+        """Stored folders of replaced runs."""
+        folders = [self.path(f"{name}/{part_col}={part}/run_id={run_id}") for part, run_id in self.replaced_runs(name)]
+        return [f for f in folders if self.exists(f)]
+
+    def stored_rows(self, name: str, part_col: str, part_type: T.DataType = T.DateType()) -> DataFrame:
+        """``part_col, stored_rows``: rows in all files of the table, visible or not."""
+        schema = T.StructType([T.StructField(part_col, part_type), T.StructField("run_id", T.StringType())])
+        if not self.exists(self.path(name)):
+            return self.spark.createDataFrame([], f"{part_col} {part_type.simpleString()}, stored_rows bigint")
+        return (self.spark.read.schema(schema).parquet(self.path(name))
+                .groupBy(part_col).agg(F.count(F.lit(1)).alias("stored_rows")))
+
     # --- the fraud report and its batch ledger ---------------------------
 
     @property
     def report_path(self) -> str:
-        return self.path("rep_fraud")
+        return self.path(REPORT)
 
     @property
     def ledger_path(self) -> str:
@@ -146,6 +214,7 @@ class Warehouse:
         """Write report rows (with ``batch_date``) as a new, uncommitted run."""
         (report.withColumn("run_id", F.lit(run_id))
                .write.mode("append").partitionBy("batch_date", "run_id").parquet(self.report_path))
+        self._remember(REPORT, run_id)
 
     def report(self) -> DataFrame:
         """The lasting report: per batch, the rows of the latest run recorded in the ledger."""

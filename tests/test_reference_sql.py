@@ -6,7 +6,7 @@ import pytest
 
 from support import assert_matches_sql, data_dir
 
-from cardwatch.plans import analysis, rules, views
+from cardwatch.plans import analysis, backtest, rules, views
 
 QUERIES = {
     "client_accounts": views.client_accounts,
@@ -49,6 +49,7 @@ QUERIES = {
     "fraud_by_holder": analysis.fraud_by_holder,
     "fraud_by_terminal": analysis.fraud_by_terminal,
     "rule_precision": analysis.rule_precision,
+    "rule_limit_backtest": backtest.rule_limit_backtest,
 }
 
 
@@ -66,7 +67,8 @@ def test_rules_find_hits_at_sf001(spark):
 
 
 @pytest.mark.parametrize("name", ["fraud_city", "fraud_amount_guessing", "previous_location", "result_history",
-                                  "rejected_attempt_runs", "card_city_pairs", "night_ecom_bursts"])
+                                  "rejected_attempt_runs", "card_city_pairs", "night_ecom_bursts",
+                                  "rule_limit_backtest"])
 def test_sequence_queries_match_with_the_busiest_card_split(spark, name):
     # The busiest card of sf0.01 has a few thousand rows: a low threshold makes it hot.
     root = data_dir("sf0.01")
