@@ -134,18 +134,31 @@ def empty_history(spark) -> DataFrame:
                                      "terminal_city string, terminal_address string")
 
 
+def cities_by_day(history: DataFrame, days: DataFrame) -> DataFrame:
+    """The city valid for each ``(terminal, day)``; days without a valid version drop out.
+
+    Versions and days are merged in one order per terminal, and each day takes
+    the version last passed. Both sides hold a terminal's days at most, however
+    busy it is.
+    """
+    version = F.struct("valid_to", "terminal_city")
+    versions = history.select(F.col("terminal_id").alias("terminal"), F.col("valid_from").alias("day"), version.alias("_v"))
+    merged = versions.unionByName(days.withColumn("_v", F.lit(None)), allowMissingColumns=True)
+    # A version that starts on a day comes before the day itself.
+    w = Window.partitionBy("terminal").orderBy("day", F.col("_v").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    last = merged.withColumn("_last", F.last("_v", ignorenulls=True).over(w)).where(F.col("_v").isNull() & F.col("_last").isNotNull())
+    return (last.where(F.col("_last.valid_to").isNull() | (F.col("day") < F.col("_last.valid_to")))
+            .select("terminal", "day", F.col("_last.terminal_city").alias("terminal_city")))
+
+
 def located_as_of(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Attach the city of the terminal version valid on the transaction's day.
 
-    An equi-join on the terminal plus a range condition on the day; rows
-    without a valid version drop out.
+    The city is found once for each terminal and day that occur, and joined back
+    by equality; rows without a valid version drop out.
     """
-    v = history.select(F.col("terminal_id").alias("_vt"), "valid_from", "valid_to", "terminal_city")
-    day = F.to_date("trans_date")
-    t = transactions.where(F.col("trans_date").isNotNull() & F.col("terminal").isNotNull())
-    j = t.join(v, (F.col("terminal") == F.col("_vt")) & (F.col("valid_from") <= day)
-               & (F.col("valid_to").isNull() | (day < F.col("valid_to"))), "inner")
-    return j.drop("_vt", "valid_from", "valid_to")
+    t = transactions.where(F.col("trans_date").isNotNull() & F.col("terminal").isNotNull()).withColumn("day", F.to_date("trans_date"))
+    return t.join(cities_by_day(history, t.select("terminal", "day").distinct()), ["terminal", "day"]).select(*transactions.columns, "terminal_city")
 
 
 def terminal_relocations(history: DataFrame) -> DataFrame:
