@@ -6,18 +6,25 @@ dataset per input table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardwatch.functions.columns import card_key
 from cardwatch.operators import activity as act
-from cardwatch.operators import inbox
+from cardwatch.operators import inbox, periods
 from cardwatch.operators import quality as qa
 from cardwatch.operators.profile import card_profile
 from cardwatch.operators.identity import shared_identity_groups as _identity_groups
+from cardwatch.operators.key_repair import near_keys
 from cardwatch.operators.sampling import sample_per_group
 from cardwatch.operators.terminals import located_transactions
 from cardwatch.plans import rules
 from cardwatch.plans.views import previous_locations
+from cardwatch.session import run_dir
 from cardwatch.sources.tables import Inputs
+from cardwatch.sources.warehouse import Warehouse
 
 
 # --- data quality -----------------------------------------------------------
@@ -34,6 +41,28 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     return qa.orphan_keys(i.holders, i.accounts, i.cards, i.transactions, i.terminals)
 
 
+def orphan_key_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Existing keys one typing error away from references that point at no parent row.
+
+    Blacklisted passports that belong to no holder are looked up as well.
+    """
+    i = Inputs(spark, root)
+    listed = qa.orphans(i.blacklist, F.col("passport_num"), i.holders, F.col("passport_num"), "blacklist_holder")
+    orphans = qa.orphan_keys(i.holders, i.accounts, i.cards, i.transactions, i.terminals).unionByName(listed)
+    keys = [("account_client", i.holders, F.col("client_id")), ("card_account", i.accounts, F.col("account_num")),
+            ("transaction_card", i.cards, card_key("card_num")), ("transaction_terminal", i.terminals, F.col("terminal_id")),
+            ("blacklist_holder", i.holders, F.col("passport_num"))]
+    parents = [t.select(F.lit(relation).alias("relation"), key.alias("parent_value")).distinct() for relation, t, key in keys]
+    return near_keys(orphans, reduce(DataFrame.unionByName, parents))
+
+
+def active_cards_by_period(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Estimated distinct cards of the last week, four weeks and month, from stored daily summaries."""
+    warehouse = Warehouse(spark, warehouse_root or run_dir(spark, "warehouse"))
+    periods.add_to_summaries(warehouse, Inputs(spark, root).transactions)
+    return periods.active_cards(periods.summaries(warehouse))
+
+
 def transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Transaction rows that cannot enter the warehouse, one row per reason, to send back to the processing centre."""
     return qa.transaction_quarantine(Inputs(spark, root).transactions)

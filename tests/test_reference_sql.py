@@ -49,6 +49,7 @@ QUERIES = {
     "fraud_by_holder": analysis.fraud_by_holder,
     "fraud_by_terminal": analysis.fraud_by_terminal,
     "rule_precision": analysis.rule_precision,
+    "orphan_key_matches": analysis.orphan_key_matches,
     "rule_limit_backtest": backtest.rule_limit_backtest,
 }
 
