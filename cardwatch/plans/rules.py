@@ -251,11 +251,22 @@ def batch_context(t: DataFrame, context_s: int) -> DataFrame:
 
     Time is cut into steps of ``context_s`` seconds. A batch needs a card's
     rows of the steps in which it has rows of that card, and of the step before
-    each. Only steps needed by several files can give context, so the list of
-    files per (card, step) stays small and its join with the rows is an equality.
+    each. Nearly all rows of a step come in one file, the step's main file; a
+    card needs context only around rows of other files and where the main file
+    changes. Only those rows are grouped by card and step, and joined back by
+    equality.
     """
     step = F.floor(F.unix_timestamp(F.col("trans_date").cast("timestamp")) / context_s)
-    need = (t.select("card_num", "file_date", F.explode(F.array(step, step - 1)).alias("_step"))
+    # One row for each step of time: small enough for one order over all, and to broadcast.
+    main = (t.groupBy(step.alias("_step"), "file_date").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("_step").agg(F.max_by("file_date", F.struct("_n", "file_date")).alias("_main")))
+    before = F.lag(F.struct((F.col("_step") + 1).alias("_step"), "_main")).over(Window.orderBy("_step"))
+    changes = main.withColumn("_changes", ~before.eqNullSafe(F.struct("_step", "_main")))
+    rows = t.select("card_num", "file_date", step.alias("_step"))
+    apart = (rows.join(F.broadcast(changes), "_step").where(F.col("_changes") | (F.col("file_date") != F.col("_main")))
+             .select("card_num", F.explode(F.array(F.col("_step") - 1, "_step", F.col("_step") + 1)).alias("_step")).distinct())
+    need = (rows.join(apart, ["card_num", "_step"], "left_semi")
+            .select("card_num", "file_date", F.explode(F.array("_step", F.col("_step") - 1)).alias("_step"))
             .groupBy("card_num", "_step").agg(F.collect_set("file_date").alias("_files"))
             .where(F.size("_files") > 1))
     return (t.withColumn("_step", step).join(need, ["card_num", "_step"])
