@@ -2,17 +2,22 @@
 
 All arithmetic wraps at 64 bits. The hash of any range comes from two prefix
 sums, so a batch of texts is hashed without a Python loop over its words.
+Wrapping sums give some regular contents of 1,024 values and more the same hash
+for any base, so ``digest_long_ranges`` names long words by a digest instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 CHUNK = 2_000_000
+#: Ranges above this length are named by a digest of their content.
+LONG_RANGE = 256
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -45,6 +50,12 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _power(len(sums), True)[starts])
 
 
+def digest_long_ranges(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, content: Callable[[int, int], bytes]) -> None:
+    """Put digests of ``content(start, end)`` in place of the hashes of long ranges."""
+    for i in np.flatnonzero(ends - starts > LONG_RANGE).tolist():
+        hashes[i] = int.from_bytes(blake2b(content(starts[i], ends[i]), digest_size=8).digest(), "little")
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Slices of a string column as (first row, end row, UTF-8 bytes, offsets).
 
