@@ -1,14 +1,14 @@
 """Token ids in grammar-compressed shards with random access.
 
 Documents are encoded in ascending order of their id and cut into shards. In
-each shard, frequent pairs of neighbouring ids are replaced by new symbols,
-again and again (Re-Pair). A shard stores its symbols, the pair behind each new
+each shard, frequent pairs of neighbouring ids are replaced by new symbols until
+no pair is frequent (Re-Pair). A shard stores its symbols, the pair behind each new
 symbol and the number of ids that it expands to; with these lengths any stretch
 of ids is found and expanded without the rest.
 
 A shard is one row of a Parquet file, so it lies wherever Spark can write.
 Null and empty texts hold only the end id. Rows with equal ids are ordered by
-text, and null ids come first. An empty table gives no shards.
+the hash of their text, and null ids come first. An empty table gives no shards.
 """
 
 from __future__ import annotations
@@ -26,21 +26,19 @@ from cardwatch.llm.bpe import TextEncoder, _batches
 from cardwatch.session import run_dir, ship_package
 
 END = 2
-#: Symbols fit in 16 bits; those above the vocabulary stand for pairs.
-SYMBOLS = 1 << 16
-ROUNDS = 4
-PAIRS_A_ROUND = 3500
+#: Pairs replaced in one pass over a shard; the next pass counts anew.
+PAIRS_A_PASS = 3500
 LEAST_COUNT = 24
 _CELLS = 1 << 20
 
-SHARD = ("part int, number int, doc_ids array<long>, n_tokens array<long>, n_ids long, first_symbol int, "
+SHARD = ("part int, number int, doc_ids array<long>, n_tokens array<long>, n_ids long, first_symbol int, width int, "
          "rules binary, lengths binary, symbols binary")
 
 
 def frequent_pairs(seq: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the most frequent pairs, and which pair each is."""
-    pair = (seq[:-1].astype(np.uint32) << np.uint32(16)) | seq[1:]
-    cell = (pair * np.uint32(2654435761)) >> np.uint32(12)
+    pair = (seq[:-1].astype(np.uint64) << np.uint64(32)) | seq[1:]
+    cell = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
     often = np.bincount(cell, minlength=_CELLS) >= LEAST_COUNT
     at = np.flatnonzero(often[cell])
     names, which, count = np.unique(pair[at], return_inverse=True, return_counts=True)
@@ -54,13 +52,10 @@ def frequent_pairs(seq: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]
 
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
     """Symbols, and the pair of symbols behind each new one."""
-    seq, rules = ids.astype(np.uint16), []
+    seq, rules = ids.astype(np.uint32), []
     free = first_symbol
-    for _ in range(ROUNDS):
-        limit = min(PAIRS_A_ROUND, SYMBOLS - free)
-        if len(seq) < 2 or limit <= 0:
-            break
-        at, which = frequent_pairs(seq, limit)
+    while len(seq) > 1:
+        at, which = frequent_pairs(seq, PAIRS_A_PASS)
         if not len(at):
             break
         # Of pairs that overlap in a row, every other one is replaced.
@@ -70,7 +65,7 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         taken = (np.arange(len(at)) - run) % 2 == 0
         at, which = at[taken], which[taken]
         used, which = np.unique(which, return_inverse=True)
-        pairs = np.zeros((len(used), 2), dtype=np.uint16)
+        pairs = np.zeros((len(used), 2), dtype=np.uint32)
         pairs[which, 0], pairs[which, 1] = seq[at], seq[at + 1]
         keep = np.ones(len(seq), dtype=bool)
         keep[at + 1] = False
@@ -78,7 +73,7 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
         seq = seq[keep]
         rules.append(pairs)
         free += len(used)
-    return seq, np.concatenate(rules) if rules else np.zeros((0, 2), dtype=np.uint16)
+    return seq, np.concatenate(rules) if rules else np.zeros((0, 2), dtype=np.uint32)
 
 
 def expansion_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
@@ -89,6 +84,12 @@ def expansion_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
     return out
 
 
+def stored_symbols(shard: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and rules of a shard, which are stored in ``width`` bytes each."""
+    kind = f"<u{shard['width']}"
+    return np.frombuffer(shard["symbols"], kind), np.frombuffer(shard["rules"], kind).reshape(-1, 2)
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
     """The ids that the symbols stand for."""
     while (new := symbols >= first_symbol).any():
@@ -103,7 +104,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndar
 
 def read_slice(shard: dict, start: int, end: int) -> np.ndarray:
     """Ids start to end of a shard; only the symbols that cover them are expanded."""
-    symbols, rules = np.frombuffer(shard["symbols"], "<u2"), np.frombuffer(shard["rules"], "<u2").reshape(-1, 2)
+    symbols, rules = stored_symbols(shard)
     first = shard["first_symbol"]
     lengths = np.concatenate([np.ones(first, dtype=np.int64), np.frombuffer(shard["lengths"], "<u4")])
     ends = np.cumsum(lengths[symbols])
@@ -126,15 +127,19 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
                 ids = np.insert(flat, bounds[1:], END)
                 symbols, rules = compress(ids, first_symbol)
                 lengths = expansion_lengths(rules, first_symbol)[first_symbol:]
+                width = 2 if first_symbol + len(rules) <= 1 << 16 else 4
                 yield pa.record_batch({
                     "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()),
                     "doc_ids": pa.array([batch.column("doc_id").slice(first, len(group)).to_pylist()], pa.list_(pa.int64())),
                     "n_tokens": pa.array([np.diff(bounds) + 1], pa.list_(pa.int64())), "n_ids": pa.array([len(ids)], pa.int64()),
-                    "first_symbol": pa.array([first_symbol], pa.int32()), "rules": pa.array([rules.astype("<u2").tobytes()], pa.binary()),
-                    "lengths": pa.array([lengths.astype("<u4").tobytes()], pa.binary()), "symbols": pa.array([symbols.astype("<u2").tobytes()], pa.binary())})
+                    "first_symbol": pa.array([first_symbol], pa.int32()), "width": pa.array([width], pa.int32()),
+                    "rules": pa.array([rules.astype(f"<u{width}").tobytes()], pa.binary()),
+                    "lengths": pa.array([lengths.astype("<u4").tobytes()], pa.binary()), "symbols": pa.array([symbols.astype(f"<u{width}").tobytes()], pa.binary())})
                 number += 1
 
-    (docs.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(pack, SHARD)
+    # Spark takes a sample of the keys to its driver, so the keys must be short.
+    order = ["doc_id", F.xxhash64("text")]
+    (docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, SHARD)
      .write.option("compression", "zstd").parquet(path))
 
 
@@ -153,8 +158,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in batch.to_pylist():
-            rules = np.frombuffer(shard["rules"], "<u2").reshape(-1, 2)
-            ids = expand(np.frombuffer(shard["symbols"], "<u2"), rules, shard["first_symbol"]).astype("<u4")
+            ids = expand(*stored_symbols(shard), shard["first_symbol"]).astype("<u4")
             ends = np.cumsum(shard["n_tokens"])
             data = memoryview(ids.tobytes())
             n = np.array(shard["n_tokens"], dtype=np.int64)
