@@ -26,7 +26,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from cardwatch.llm.hashing import binary_array, gather, mix, prefix_sums, range_hashes
+from cardwatch.llm.hashing import binary_array, digest_long_ranges, gather, mix, prefix_sums, range_hashes
 from cardwatch.session import ship_package
 
 TABLE_WORDS = 500_000
@@ -128,6 +128,7 @@ class Words:
         self.starts, self.ends = starts, np.append(starts[1:], len(points)).astype(np.int64)
         values = mix(points.astype(np.uint64) + np.uint64(1))
         self.hashes = range_hashes(prefix_sums(values), self.starts, self.ends)
+        digest_long_ranges(self.hashes, self.starts, self.ends, lambda a, b: self.text[a:b].encode())
         #: Number of the first word of each text, and of all words.
         self.first = np.searchsorted(starts, bounds[self.of_text])
 
