@@ -6,10 +6,13 @@ becomes a placeholder in its place, and an attachment record keeps its
 reference and the number of tokens that the placeholder expands to.
 
 The template marks turns with control strings. The same strings inside a text
-are escaped, so a text can never open or close a turn, and ``read_back``
-restores it exactly. The spans under the loss mask are those of the
+are escaped, also where they run over neighbouring text parts, so a text can
+never open or close a turn, and ``read_back`` restores it exactly. The spans under the loss mask are those of the
 assistant's texts.
 
+A part of another type, or of none, counts as text if it has one. If it has only
+a reference, it becomes a placeholder ``other`` of no tokens.
+
 Null texts and messages without parts count as empty. Turns are ordered by
 their number, equal numbers by role and content. Each turn is formatted on its
 own row, so a conversation of any length needs no large string.
@@ -58,8 +61,15 @@ def render(messages: DataFrame) -> DataFrame:
     typed = "ref" in messages.schema["parts"].dataType.elementType.names
     parts = F.coalesce("parts", F.array().cast(messages.schema["parts"].dataType))
 
-    def shown(p: Column) -> Column:
-        return F.when(p["type"] == "text", escape(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit(MARK), p["type"], F.lit("]")))
+    def kind(p: Column) -> Column:
+        known = F.when(p["type"].isin(*TOKENS), p["type"])
+        return known.when((p["type"] != "text") & p["text"].isNull() & p["ref"].isNotNull(), "other").otherwise("text") if typed else F.lit("text")
+
+    def add(done: Column, p: Column) -> Column:
+        """Texts gather in ``open`` until another part follows them, so that they are escaped as one."""
+        text = F.struct(done["closed"].alias("closed"), F.concat(done["open"], F.coalesce(p["text"], F.lit(""))).alias("open"))
+        other = F.struct(F.concat(done["closed"], escape(done["open"]), F.lit(MARK), kind(p), F.lit("]")).alias("closed"), F.lit("").alias("open"))
+        return F.when(kind(p) == "text", text).otherwise(other)
 
     def tokens(p: Column) -> Column:
         out = F.lit(0)
@@ -67,10 +77,11 @@ def render(messages: DataFrame) -> DataFrame:
             out = F.when(p["type"] == kind, count(p)).otherwise(out)
         return F.coalesce(out.cast("long"), F.lit(0))
 
-    attachments = F.transform(F.filter(parts, lambda p: p["type"] != "text"), lambda p: F.struct(
+    attachments = F.transform(F.filter(parts, lambda p: kind(p) != "text"), lambda p: F.struct(
         p["type"].alias("type"), p["ref"].alias("ref"), tokens(p).alias("tokens"))) if typed else F.array()
     opening = F.concat(F.lit(MARK + "turn "), escape(F.coalesce("role", F.lit(""))), F.lit("]"))
-    body = F.array_join(F.transform(parts, shown), "")
+    none = F.struct(F.lit("").alias("closed"), F.lit("").alias("open"))
+    body = F.aggregate(parts, none, add, lambda done: F.concat(done["closed"], escape(done["open"])))
     return (messages.withColumn("_opening", opening).withColumn("_body", body)
             .select("conv_id", "turn", F.concat("_opening", "_body", F.lit(CLOSE)).alias("formatted"),
                     F.length("_opening").alias("loss_start"),
