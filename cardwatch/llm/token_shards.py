@@ -23,28 +23,37 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cardwatch.llm.bpe import TextEncoder, _batches
+from cardwatch.llm.hashing import gather
 from cardwatch.session import run_dir, ship_package
 
 END = 2
 #: Pairs replaced in one pass over a shard; the next pass counts anew.
 PAIRS_A_PASS = 3500
 LEAST_COUNT = 24
-_CELLS = 1 << 20
+_CELL_BITS = 16
 
 SHARD = ("part int, number int, doc_ids array<long>, n_tokens array<long>, n_ids long, first_symbol int, width int, "
          "rules binary, lengths binary, symbols binary")
 
 
 def frequent_pairs(seq: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the most frequent pairs, and which pair each is."""
+    """Positions of the most frequent pairs, and which pair each is.
+
+    Pairs are counted by a hashed cell. Each cell counts one pair; the few
+    others that fall into it are counted by sorting.
+    """
     pair = (seq[:-1].astype(np.uint64) << np.uint64(32)) | seq[1:]
-    cell = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-    often = np.bincount(cell, minlength=_CELLS) >= LEAST_COUNT
-    at = np.flatnonzero(often[cell])
-    names, which, count = np.unique(pair[at], return_inverse=True, return_counts=True)
-    best = np.argsort(-count, kind="stable")[:limit]
-    best = best[count[best] >= LEAST_COUNT]
-    place = np.full(len(names), -1)
+    cell = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
+    at = np.flatnonzero((np.bincount(cell, minlength=1 << _CELL_BITS) >= LEAST_COUNT)[cell])
+    pair, which = pair[at], cell[at]
+    owner = np.zeros(1 << _CELL_BITS, dtype=np.uint64)
+    owner[which] = pair
+    other = np.flatnonzero(owner[which] != pair)
+    which[other] = (1 << _CELL_BITS) + np.unique(pair[other], return_inverse=True)[1]
+    count = np.bincount(which)
+    often = np.flatnonzero(count >= LEAST_COUNT)
+    best = often[np.argsort(-count[often], kind="stable")[:limit]]
+    place = np.full(len(count), -1)
     place[best] = np.arange(len(best))
     which = place[which]
     return at[which >= 0], which[which >= 0]
@@ -102,6 +111,13 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndar
     return symbols
 
 
+def expand_all(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
+    """As ``expand``, for many symbols: each rule is expanded once and then copied."""
+    lengths = expansion_lengths(rules, first_symbol)
+    flat = np.concatenate([np.arange(first_symbol), expand(np.arange(first_symbol, len(lengths)), rules, first_symbol)]).astype("<u4")
+    return gather(flat, (np.cumsum(lengths) - lengths)[symbols], lengths[symbols])
+
+
 def read_slice(shard: dict, start: int, end: int) -> np.ndarray:
     """Ids start to end of a shard; only the symbols that cover them are expanded."""
     symbols, rules = stored_symbols(shard)
@@ -158,7 +174,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard in batch.to_pylist():
-            ids = expand(*stored_symbols(shard), shard["first_symbol"]).astype("<u4")
+            ids = expand_all(*stored_symbols(shard), shard["first_symbol"])
             ends = np.cumsum(shard["n_tokens"])
             data = memoryview(ids.tobytes())
             n = np.array(shard["n_tokens"], dtype=np.int64)
