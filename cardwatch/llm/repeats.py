@@ -9,12 +9,14 @@ is cut into independent parts first:
    Equal windows have equal names, and neighbouring windows mostly share one.
 2. Names are counted over all texts. Runs of windows whose name is used once
    cannot repeat and go no further; a filter of fixed size tells them apart.
-3. Equal runs are counted first. Of each different run one copy is kept, and
-   the suffixes of the runs of one name are sorted by prefix polynomial hashes.
-   Neighbours in the order that agree are verified byte by byte.
+3. Equal runs are counted first, by a digest of 128 bits. Of each different run
+   one copy is kept, and the suffixes of the runs of one name are mergesorted.
+   Two suffixes are compared in a few steps: a binary search over prefix
+   polynomial hashes finds how far they agree, and the next byte decides.
+   Neighbours in the order that agree in 200 bytes are verified byte by byte.
 
 Names with very many different runs are not sorted in one task; their windows
-are counted as single rows instead.
+are counted as single rows instead, by the same digest.
 
 Null texts count as empty; texts under 200 bytes lose nothing. Rows repeated
 whole lose everything from 200 bytes on, as each is a copy of the other.
@@ -23,6 +25,7 @@ whole lose everything from 200 bytes on, as each is a copy of the other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,9 @@ FILTER_BITS = 1 << 26
 RUNS = 5000
 BATCH_BYTES = 1_500_000
 
+#: Steps of the binary search for the common beginning of two suffixes.
+STEPS = [128, 64, 32, 16, 8, 4, 2, 1]
+
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -99,6 +105,11 @@ def repeated_names(docs: DataFrame) -> np.ndarray:
     return out
 
 
+def _digests(strings: list[bytes]) -> pa.Array:
+    """Digests that are equal for equal strings only."""
+    return pa.array([blake2b(x, digest_size=16).digest() for x in strings], type=pa.binary())
+
+
 def _runs(known: np.ndarray, batches: Iterator[pa.RecordBatch], with_bytes: bool) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one repeated name: where they are and their content."""
     for batch in batches:
@@ -113,22 +124,96 @@ def _runs(known: np.ndarray, batches: Iterator[pa.RecordBatch], with_bytes: bool
             end = np.append(start[1:], len(names))[held]
             start = start[held]
             owner = np.searchsorted(bounds, start, side="right") - 1
-            content = range_hashes(prefix_sums(_BYTES[data]), start, end + LENGTH - 1) if len(start) else start
-            columns = {"name": names[start].view(np.int64), "content": content.view(np.int64), "id": ids[first + owner],
+            content = [data[a:b + LENGTH - 1].tobytes() for a, b in zip(start.tolist(), end.tolist())]
+            columns = {"name": names[start].view(np.int64), "content": _digests(content), "id": ids[first + owner],
                        "start": start - bounds[owner], "windows": end - start}
             if with_bytes:
-                lengths = end + LENGTH - 1 - start
-                columns["bytes"] = pa.array([data[a:a + n].tobytes() for a, n in zip(start, lengths)], type=pa.binary())
+                columns["bytes"] = pa.array(content, type=pa.binary())
             yield pa.record_batch(columns)
 
 
-def _window_hashes(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all runs; place, run and hash of each of their windows."""
+def _windows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all runs; place and run of each of their windows."""
     windows = rows.column("windows").to_numpy()
     data = np.frombuffer(b"".join(rows.column("bytes").to_pylist()), dtype=np.uint8)
     lengths = windows + LENGTH - 1
     at = gather(np.arange(len(data)), np.cumsum(lengths) - lengths, windows)
-    return data, at, np.repeat(np.arange(len(windows)), windows), range_hashes(prefix_sums(_BYTES[data]), at, at + LENGTH)
+    return data, at, np.repeat(np.arange(len(windows)), windows)
+
+
+class Suffixes:
+    """Suffixes of the runs, of which the first LENGTH bytes count."""
+
+    def __init__(self, data: np.ndarray, at: np.ndarray) -> None:
+        self.data, self.at, self.sums = data, at, prefix_sums(_BYTES[data])
+        self.whole = range_hashes(self.sums, at, at + LENGTH)
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many bytes each pair of places in the data has in common, up to LENGTH."""
+        found = np.zeros(len(a), dtype=np.int64)
+        for step in STEPS:
+            reach = np.minimum(found + step, LENGTH)
+            same = range_hashes(self.sums, a + found, a + reach) == range_hashes(self.sums, b + found, b + reach)
+            found = np.where(same, reach, found)
+        return found
+
+    def compare(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Below, equal to or above 0 as suffix x comes before, with or after suffix y."""
+        out = np.zeros(len(x), dtype=np.int16)
+        differ = np.flatnonzero(self.whole[x] != self.whole[y])
+        a, b = self.at[x[differ]], self.at[y[differ]]
+        n = np.minimum(self.common(a, b), LENGTH - 1)
+        out[differ] = self.data[a + n].astype(np.int16) - self.data[b + n]
+        return out
+
+    def order(self) -> np.ndarray:
+        """The suffixes in the order of their bytes.
+
+        Suffixes with equal first 16 bytes are mergesorted, all such groups at
+        once. Neighbouring blocks that are in order already are left alone.
+        """
+        words = np.zeros(len(self.data) - 7, dtype=np.uint64)
+        for i in range(8):
+            words = words << np.uint64(8) | self.data[i:len(words) + i]
+        first, second = words[self.at], words[self.at + 8]
+        order = np.lexsort((second, first))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (first[order[1:]] != first[order[:-1]]) | (second[order[1:]] != second[order[:-1]])
+        start = np.flatnonzero(new)
+        end = np.append(start[1:], len(order))
+        width = 1
+        while len(start):
+            self._merge(order, start, end, width)
+            width *= 2
+            longer = end - start > width
+            start, end = start[longer], end[longer]
+        return order
+
+    def _merge(self, order: np.ndarray, start: np.ndarray, end: np.ndarray, width: int) -> None:
+        """Merge each two neighbouring sorted blocks of ``width`` within the groups."""
+        pairs = (end - start + width - 1) // (2 * width)
+        left = np.repeat(start, pairs) + 2 * width * gather(np.arange(pairs.max()), np.zeros(len(pairs), dtype=np.int64), pairs)
+        right, stop = left + width, np.minimum(left + 2 * width, np.repeat(end, pairs))
+        wrong = self.compare(order[right - 1], order[right]) > 0
+        left, right, stop = left[wrong], right[wrong], stop[wrong]
+        if not len(left):
+            return
+        sizes = stop - left
+        place = gather(np.arange(len(order)), left, sizes)
+        left, right, stop = (np.repeat(x, sizes) for x in (left, right, stop))
+        on_left = place < right
+        # Count the suffixes of the other block that come first; of equal ones, those on the left do.
+        origin = np.where(on_left, right, left)
+        low, high = origin.copy(), np.where(on_left, stop, right)
+        mine, limit = order[place], np.where(on_left, 0, 1)
+        active = np.arange(len(place))
+        while len(active):
+            middle = (low[active] + high[active]) // 2
+            before = self.compare(order[middle], mine[active]) < limit[active]
+            low[active[before]] = middle[before] + 1
+            high[active[~before]] = middle[~before]
+            active = active[low[active] < high[active]]
+        order[np.where(on_left, place, place - right + left) + low - origin] = mine
 
 
 def _spans(rows: pa.Table, run: np.ndarray, offset: np.ndarray) -> pa.RecordBatch:
@@ -146,12 +231,13 @@ def _spans(rows: pa.Table, run: np.ndarray, offset: np.ndarray) -> pa.RecordBatc
 
 def _sorted_repeats(rows: pa.Table) -> pa.RecordBatch:
     """Sort the suffixes of the runs and keep those that agree with a neighbour."""
-    data, at, run, hashes = _window_hashes(rows)
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order[1:]] == hashes[order[:-1]]
+    data, at, run = _windows(rows)
+    suffixes = Suffixes(data, at)
+    order = suffixes.order()
+    same = suffixes.compare(order[1:], order[:-1]) == 0
     a, b = order[:-1][same], order[1:][same]
     # The first window of a common stretch is compared whole, each next one by its last byte.
-    follows = np.zeros(len(hashes), dtype=np.int64) - 1
+    follows = np.zeros(len(at), dtype=np.int64) - 1
     follows[a] = b
     inner = (a > 0) & (run[a - 1] == run[a]) & (follows[a - 1] == b - 1) & (run[b - 1] == run[b])
     equal = data[at[a] + LENGTH - 1] == data[at[b] + LENGTH - 1]
@@ -159,7 +245,7 @@ def _sorted_repeats(rows: pa.Table) -> pa.RecordBatch:
     for part in np.array_split(outer, len(outer) // 5000 + 1):
         steps = np.arange(LENGTH)
         equal[part] = (data[at[a[part], None] + steps] == data[at[b[part], None] + steps]).all(axis=1)
-    found = np.zeros(len(hashes), dtype=bool)
+    found = np.zeros(len(at), dtype=bool)
     found[a[equal]] = found[b[equal]] = True
     found = np.flatnonzero(found)
     first = np.searchsorted(run, np.arange(len(rows)))
@@ -189,16 +275,16 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for first in range(0, len(batch), 2000):
             rows = pa.Table.from_batches([batch.slice(first, 2000)])
-            _, _, run, hashes = _window_hashes(rows)
+            data, at, run = _windows(rows)
             offset = np.arange(len(run)) - np.searchsorted(run, np.arange(len(rows)))[run]
             start = rows.column("start").to_numpy()[run] + offset
-            yield pa.record_batch({"hash": hashes.view(np.int64), "id": rows.column("id").to_numpy()[run], "from": start, "to": start + LENGTH})
+            yield pa.record_batch({"digest": _digests([data[a:a + LENGTH].tobytes() for a in at.tolist()]), "id": rows.column("id").to_numpy()[run], "from": start, "to": start + LENGTH})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans of repeated bytes, which may overlap: ``id, from, to`` for rows ``id, text``."""
     known = docs.sparkSession.sparkContext.broadcast(repeated_names(docs))
-    light = "name long, content long, id long, start long, windows long"
+    light = "name long, content binary, id long, start long, windows long"
     runs = docs.mapInArrow(lambda b: _runs(known.value, b, True), light + ", bytes binary")
     kinds = (runs.groupBy("name", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start", "windows", "bytes")).alias("r"))
              .select("name", "content", "n", "r.*"))
@@ -211,9 +297,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     columns = ["name", "id", "start", "windows", "bytes"]
     few = (compared.filter(F.col("kinds") <= RUNS).select(columns).repartition("name").sortWithinPartitions("name")
            .mapInArrow(_within_names, "id long, from long, to long"))
-    single = compared.filter(F.col("kinds") > RUNS).select(columns).mapInArrow(_single_windows, "hash long, id long, from long, to long")
-    often = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
-    many = single.join(often, "hash").select("id", "from", "to")
+    single = compared.filter(F.col("kinds") > RUNS).select(columns).mapInArrow(_single_windows, "digest binary, id long, from long, to long")
+    often = single.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
+    many = single.join(often, "digest").select("id", "from", "to")
     copies = (docs.mapInArrow(lambda b: _runs(known.value, b, False), light)
               .join(kinds.filter("n > 1").select("name", "content"), ["name", "content"])
               .select("id", F.col("start").alias("from"), (F.col("start") + F.col("windows") + LENGTH - 1).alias("to")))
