@@ -6,6 +6,11 @@ domain. Projected-gradient least squares then fits a rate of zero or more to
 each document, so that the expected number of tokens of each domain meets its
 target. A rate of 1.3 means once, and once more for 30 of 100 documents.
 
+The domains are the caller's: the names in ``targets``, and an expression that
+gives them from the labelled table. Targets can be out of reach, as when documents
+that must stay carry more of a domain than it may have; the nearest mix is then
+used and a warning names the shares. ``expected_shares`` shows them as a table.
+
 The classifier is fitted on at most ``labelled_rows`` labelled documents,
 chosen by a hash; every document is scored and weighed. Tokens are counted as
 words. Null and empty texts have no tokens and keep their first rate. Repeated
@@ -15,6 +20,8 @@ only, all documents keep the rate 1.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -23,7 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cardwatch.session import shared_dir
 
-#: Shares of all tokens, in the order of the domain numbers.
+log = logging.getLogger(__name__)
+
+#: Shares of all tokens.
 TARGETS = {"clean": 0.94, "poor": 0.05, "toxic": 0.01}
 #: Documents that most likely belong to these domains are kept at least so often.
 LEAST = {"clean": 1.0}
@@ -37,6 +46,11 @@ PATIENCE = 3
 TOLERANCE = 1e-3
 
 
+def quality_domain() -> Column:
+    """clean, poor or toxic by the columns ``quality`` and ``toxic`` of a labelled table."""
+    return F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
+
+
 def _features(docs: DataFrame) -> DataFrame:
     """Document key, words and the share of symbols."""
     text = F.coalesce("text", F.lit(""))
@@ -63,12 +77,22 @@ def _rounded(posterior: Column, domains: int) -> Column:
     return F.array(*[F.round(p + F.when(likely == i + 1, rest).otherwise(0.0), DIGITS) for i, p in enumerate(short)])
 
 
+def _sample(labels: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` labels, those with the smallest hashes of their documents.
+
+    A first cut by the hash leaves little more than that many for the last task.
+    """
+    share = min(1.0, (rows + 5 * rows ** 0.5) / max(labels.count(), 1))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    return labels.filter(place < int(share * (1 << 40))).orderBy(place, "doc_id").limit(rows).checkpoint()
+
+
 def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: int, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
     """``row``, ``doc_id``, ``tokens`` and the array ``posterior`` for each document.
 
     ``labels`` has ``doc_id`` and ``domain``, a number below ``domains``.
     """
-    chosen = labels.filter("domain is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
+    chosen = F.broadcast(_sample(labels.filter("domain is not null"), labelled_rows))
     known = (_vectors(docs.join(chosen, "doc_id", "left_semi")).join(chosen, "doc_id")
              .select("domain", "features").checkpoint())
     if known.select("domain").distinct().count() < 2:
@@ -111,37 +135,55 @@ def fit_rates(posteriors: DataFrame, targets: list[float], least: list[float]) -
     total = float(groups.agg(F.sum("tokens")).first()[0] or 0)
     if not total:
         return df.withColumn("rate", F.lit(1.0))
-    goal, steps, errors = np.array(targets) * total, [], []
+    goal, steps, errors, shares = np.array(targets) * total, [], [], []
     for _ in range(ROUNDS):
         now = groups.select("tokens", "posterior", "least", _rate(steps, F.col("least")).alias("rate"))
         over = np.array(now.agg(*[F.sum(F.col("tokens") * F.col("rate") * p[i]) for i in range(k)]).first(), dtype=float) - goal
         errors.append(float(over @ over))
+        shares.append((over + goal) / total)
         if np.abs(over).max() < TOLERANCE * total or len(errors) - 1 - int(np.argmin(errors)) >= PATIENCE:
             break
         slope = sum((p[i] * float(over[i]) for i in range(k)), F.lit(0.0))
         moved = now.filter((F.col("rate") > F.col("least")) | (slope < 0))
         products = moved.agg(*[F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)) for i in range(k) for j in range(k)]).first()
         steps.append((np.linalg.pinv(np.array(products, dtype=float).reshape(k, k)) @ over).tolist())
-    return df.withColumn("rate", _rate(steps[:int(np.argmin(errors))], F.col("least")))
+    best = int(np.argmin(errors))
+    if np.abs(shares[best] - targets).max() >= 2 * TOLERANCE:
+        log.warning("targets out of reach: expected shares %s for %s", np.round(shares[best], 4).tolist(), targets)
+    return df.withColumn("rate", _rate(steps[:best], F.col("least")))
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None,
-                 least: dict[str, float] | None = None) -> DataFrame:
-    """Posteriors and rate of each document for the domains clean, poor and toxic.
+                 least: dict[str, float] | None = None, domain: Column | None = None) -> DataFrame:
+    """Posteriors, in the order of ``targets``, and rate of each document.
 
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic``.
+    ``domain`` gives the domain's name for a row of ``labels``, which has ``doc_id``
+    (default: :func:`quality_domain`). Names without a target are not used. Of
+    several labels of one document, the domain that comes last in ``targets`` counts.
     """
     shared_dir(docs.sparkSession)
     targets, least = targets or TARGETS, least if least is not None else LEAST
-    domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
-    marked = labels.select("doc_id", domain.alias("domain")).dropDuplicates(["doc_id"])
+    number = F.array_position(F.array(*map(F.lit, targets)), domain if domain is not None else quality_domain()).cast("int") - 1
+    marked = labels.select("doc_id", number.alias("domain")).filter("domain >= 0").groupBy("doc_id").agg(F.max("domain").alias("domain"))
     found = domain_posteriors(docs, marked, len(targets)).checkpoint()
     return fit_rates(found, list(targets.values()), [least.get(name, 0.0) for name in targets])
 
 
-def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def expected_shares(rates: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
+    """``domain, target, expected``: the part of the corpus's tokens that the rates give each domain."""
+    targets = targets or TARGETS
+    sums = rates.agg(F.sum("tokens").alias("all"), *[F.sum(F.col("tokens") * F.col("rate") * F.col("posterior")[i]).alias(f"d{i}")
+                                                    for i in range(len(targets))])
+    rows = [F.struct(F.lit(name).alias("domain"), F.lit(float(target)).alias("target"), F.try_divide(f"d{i}", "all").alias("expected"))
+            for i, (name, target) in enumerate(targets.items())]
+    return sums.select(F.inline(F.array(*rows)))
+
+
+def mixed_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None,
+                    least: dict[str, float] | None = None, domain: Column | None = None) -> DataFrame:
     """The documents, each as often as its rate says; the columns stay."""
-    rates = mixing_rates(docs, labels).select(F.col("row").alias("_mix_row"), F.col("rate").alias("_mix_rate")).dropDuplicates(["_mix_row"])
+    rates = (mixing_rates(docs, labels, targets, least, domain)
+             .select(F.col("row").alias("_mix_row"), F.col("rate").alias("_mix_rate")).dropDuplicates(["_mix_row"]))
     draw = F.pmod(F.xxhash64(F.lit("mix"), "_mix_row"), F.lit(1_000_000)) / 1_000_000
     times = (F.floor("_mix_rate") + F.when(draw < F.col("_mix_rate") - F.floor("_mix_rate"), 1).otherwise(0)).cast("int")
     return (docs.join(rates, F.xxhash64("doc_id", "text") == F.col("_mix_row"))
