@@ -7,7 +7,7 @@ the index by equality, and Spark broadcasts them where they are measured small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,7 +54,7 @@ def near_keys(orphans: DataFrame, parents: DataFrame) -> DataFrame:
     o = o.select("relation", "key_value", F.explode(F.array_distinct(sought)).alias("_o")).select("relation", "key_value", "_o.*")
     p = p.select("relation", "parent_value", F.explode(F.array_distinct(index)).alias("_p")).select(
         "relation", "parent_value", "_p.place", "_p.form")
-    found = (o.join(p, ["relation", "place", "form"]).where(F.col("key_value") != F.col("parent_value"))
+    found = (o.join(p.hint("merge"), ["relation", "place", "form"]).where(F.col("key_value") != F.col("parent_value"))
              .select("relation", "key_value", "parent_value", "error").distinct())
-    counts = found.groupBy("relation", "key_value").agg(F.count(F.lit(1)).alias("candidates"))
-    return found.join(counts, ["relation", "key_value"]).select("relation", "key_value", "parent_value", "error", "candidates")
+    proposals = Window.partitionBy("relation", "key_value")
+    return found.withColumn("candidates", F.count(F.lit(1)).over(proposals))

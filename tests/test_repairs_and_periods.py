@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from cardwatch.operators import periods
 from cardwatch.operators.changes import apply_changes, extract_changes
 from cardwatch.operators.key_repair import near_keys
@@ -39,6 +41,12 @@ def test_proposals_equal_all_typing_errors(spark):
     assert all(r.candidates == sum(w[1] == r.key_value for w in want) for r in out)
 
 
+def test_typing_errors_are_never_broadcast(spark):
+    keys = spark.range(100).select(F.lit("r").alias("relation"), F.col("id").cast("string").alias("key_value"))
+    plan = near_keys(keys, keys.withColumnRenamed("key_value", "parent_value"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_periods_come_from_daily_summaries(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     rnd = random.Random(1)
