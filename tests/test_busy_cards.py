@@ -1,8 +1,13 @@
-"""A busy card must not fill one task's memory when its holder is looked up."""
+"""A busy card must not fill one task's memory when its holder is looked up or its hits are written."""
 
 from __future__ import annotations
 
+import glob
+
+from pyspark.sql import functions as F
+
 from cardwatch.operators.profile import join_profile
+from cardwatch.sources.warehouse import Warehouse
 
 
 def test_the_profile_join_does_not_sort_transactions(spark):
@@ -18,3 +23,14 @@ def test_the_profile_join_does_not_sort_transactions(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "Sort" not in plan
     assert rows == {("1", "x"), ("1", "y"), ("2", "z")}
+
+
+def test_hits_are_dealt_out_by_day_before_they_are_written(spark, tmp_path):
+    report = spark.range(0, 40, 1, 4).select(
+        F.lit(None).cast("timestamp_ntz").alias("event_dt"), F.col("id").cast("string").alias("passport"),
+        F.expr("date'2023-06-01' + cast(id % 2 as int)").alias("batch_date"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.write_report(report, "run")
+    files = glob.glob(f"{warehouse.report_path}/*/*/*.parquet")
+    assert len(files) == 2
+    assert spark.read.parquet(warehouse.report_path).count() == 40
