@@ -11,7 +11,7 @@ from cardwatch import labels as L
 from cardwatch.functions.columns import within_seconds
 from cardwatch.operators.activity import latest_labels
 from cardwatch.operators.profile import card_profile
-from cardwatch.operators.sequence import hot_keys
+from cardwatch.operators.sequence import busy_keys
 from cardwatch.operators.terminals import latest_terminal_cities, locate
 from cardwatch.plans.rules import SEQUENCE_ORDER, changed_within, run_then, timed
 from cardwatch.sources.tables import Inputs
@@ -26,7 +26,7 @@ def smallest_limits(transactions: DataFrame, cities: DataFrame, limits: Sequence
     bound is measured from. A row flagged at one limit is flagged at all larger ones.
     """
     t = timed(transactions).select("trans_id", "card_num", "trans_date", "terminal", "oper_result", "file_date")
-    hot = hot_keys(t.select("card_num", "trans_date"), "card_num", "trans_date")
+    hot = busy_keys(t, "card_num")
     most = 60 * max(limits)
     city = changed_within(locate(t, cities), "card_num", [*SEQUENCE_ORDER, F.col("terminal_city").asc_nulls_first()],
                           "terminal_city", most, extra=[("trans_date", 1, "_since")], hot=hot)
