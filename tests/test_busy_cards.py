@@ -8,8 +8,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from cardwatch.operators.activity import rejected_attempt_runs
 from cardwatch.operators.profile import join_profile
-from cardwatch.operators.sequence import with_recent
+from cardwatch.operators.sequence import with_count_before, with_recent
 from cardwatch.sources.warehouse import Warehouse
 
 
@@ -57,3 +58,21 @@ def test_busy_cards_are_judged_by_time_steps(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(per_task) < 180
+
+
+def test_only_rows_that_touch_a_run_of_rejects_are_aggregated(spark):
+    # Results made up for the test, one a minute on one card.
+    results = ["SUCCESS", "SUCCESS", "REJECT", "REJECT", "SUCCESS", "SUCCESS", "REJECT", "SUCCESS", "REJECT", "REJECT", "REJECT"]
+    day = dt.datetime(2023, 6, 1)
+    rows = spark.createDataFrame([(f"{i:02d}", "c", day + dt.timedelta(minutes=i), r, day.date()) for i, r in enumerate(results)],
+                                 "trans_id string, card_num string, trans_date timestamp_ntz, oper_result string, file_date date")
+    for busy_from in (1000, 3):
+        marked = with_count_before(rows, "card_num", ["trans_date"], F.col("oper_result") != "REJECT", "n",
+                                   time_col="trans_date", last="after_other", hot_key_rows=busy_from)
+        found = {r.trans_id: r.after_other for r in marked.collect()}
+        expected = {f"{i:02d}": i > 0 and results[i - 1] != "REJECT" for i in range(len(results))}
+        # The first row of a segment does not know the row before it.
+        assert all(found[i] in (None, expected[i]) for i in expected)
+        assert sum(v is None for v in found.values()) == (1 if busy_from == 1000 else 4)
+        runs = rejected_attempt_runs(rows, hot_key_rows=busy_from).select("first_trans_id", "last_trans_id", "attempts", "ended_in_success")
+        assert sorted(map(tuple, runs.collect())) == [("02", "03", 2, True), ("08", "10", 3, False)]
